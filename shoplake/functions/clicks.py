@@ -63,7 +63,7 @@ def flatten_clicks(df: DataFrame) -> DataFrame:
 def _json_value(col: Column, is_number: bool) -> Column:
     """One JSON value as text; numbers written as floats (``12.0``), null as ``null``."""
     if is_number:
-        text = F.format_string("%.1f", col.cast("double"))
+        text = F.when(col.isNotNull(), F.format_string("%.1f", col.cast("double")))
     else:
         # to_json escapes the text; strip the {"v": wrapper from {"v":"..."}
         wrapped = F.to_json(F.struct(col.alias("v")))
@@ -93,15 +93,16 @@ def is_json_object(value_text: Column) -> Column:
     )
 
 
-def decode_clicks(messages: DataFrame, keep_position: bool = False) -> DataFrame:
+def decode_clicks(messages: DataFrame, keep=()) -> DataFrame:
     """Topic messages (a ``value`` column) to typed click rows; malformed messages are dropped.
 
-    Use :func:`malformed` for the messages this leaves out.
+    Columns named in ``keep`` (such as partition and offset) come first in the
+    output. Use :func:`malformed` for the messages this leaves out.
     """
     text = F.col("value").cast("string")
     good = messages.where(is_json_object(text))
     parsed = F.from_json(text, _wire_schema())
-    extra = ["partition", "offset"] if keep_position else []
+    extra = list(keep)
     cols = []
     for c in CLICK_COLUMNS:
         v = parsed[c]

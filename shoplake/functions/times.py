@@ -88,3 +88,9 @@ def whole_second_text(local: Column) -> Column:
 def month_start(local: Column) -> Column:
     """First day of the local calendar month, as a date."""
     return F.trunc(F.to_date(local), "month")
+
+
+def hour_start(local: Column) -> Column:
+    """The local time truncated to the hour, as ``timestamp_ntz``."""
+    return F.make_timestamp_ntz(F.year(local), F.month(local), F.dayofmonth(local), F.hour(local),
+                                F.lit(0), F.lit(0))

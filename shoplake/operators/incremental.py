@@ -11,9 +11,8 @@ Two strategies:
   join). Rerunning it appends nothing, and a series of loads equals one full
   load of the keys seen.
 
-The mark is one aggregated row, joined back as a broadcast (its size is one
-row by construction), so the filter runs on the executors and nothing is
-collected to the driver.
+The mark is a single aggregated value; it is applied as a literal filter so
+Spark can push it into the scan of the incoming export.
 """
 
 from pyspark.sql import DataFrame
@@ -41,20 +40,27 @@ def high_water_mark(stored: DataFrame, key: str) -> DataFrame:
     return stored.agg(F.coalesce(F.max(F.lower(F.col(key))), F.lit(ZERO_UUID)).alias("mark"))
 
 
+def mark_value(stored: DataFrame, key: str):
+    """The high-water mark as a Python value (one aggregated value reaches the driver)."""
+    return high_water_mark(stored, key).first()["mark"]
+
+
 def above_mark(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Incoming rows whose key is strictly above the stored high-water mark."""
-    mark = F.broadcast(high_water_mark(stored, key))
+    """Incoming rows whose key is strictly above the stored high-water mark.
+
+    The mark is applied as a literal, so the comparison is pushed into the
+    Parquet scan of the incoming export.
+    """
+    mark = mark_value(stored, key)
     if _is_integer(stored, key):
-        cond = F.col(key).cast("bigint") > F.col("mark")
-    else:
-        cond = F.lower(F.col(key)) > F.col("mark")
-    return incoming.crossJoin(mark).where(cond).drop("mark")
+        return incoming.where(F.col(key).cast("bigint") > F.lit(mark))
+    return incoming.where(F.lower(F.col(key)) > F.lit(mark))
 
 
 def new_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Incoming rows whose key does not occur in the stored rows (rows with a null key are kept out)."""
     stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct()
-    return incoming.where(F.col(key).isNotNull()).join(stored_keys, key, "left_anti")
+    return incoming.where(F.col(key).isNotNull()).join(stored_keys, key, "left_anti").select(*incoming.columns)
 
 
 def select_new(incoming: DataFrame, stored: DataFrame, key: str, strategy: str) -> DataFrame:

@@ -42,10 +42,14 @@ def new_version_name() -> str:
     return f"v={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, base: str):
-    """Path of the newest committed version folder under ``base`` (one with ``_SUCCESS``), or None."""
+def latest_version(spark: SparkSession, base: str, markers=("_SUCCESS", "_spark_metadata")):
+    """Path of the newest committed version folder under ``base``, or None.
+
+    A batch write commits with ``_SUCCESS``; a streaming file sink keeps its
+    commit log in ``_spark_metadata``.
+    """
     for name in reversed(list_dirs(spark, base)):
-        if name.startswith("v=") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
+        if name.startswith("v=") and any(path_exists(spark, f"{base}/{name}/{m}") for m in markers):
             return f"{base}/{name}"
     return None
 
@@ -123,6 +127,12 @@ class Warehouse:
         self.ensure_layers()
         for layer in self.LAYERS:
             for table in list_dirs(self.spark, f"{self.root}/{layer}"):
+                if table.startswith("_"):
+                    continue
                 loc = self.location(layer, table)
+                if loc is None:
+                    # a streaming file sink keeps its rows under data/
+                    stream = latest_version(self.spark, self.base(layer, table), markers=("data/_spark_metadata",))
+                    loc = f"{stream}/data" if stream else None
                 if loc is not None:
                     self._register(layer, table, loc)
