@@ -14,7 +14,10 @@ from shoplake.config import NULL_TOKENS
 from shoplake.functions.product import null_tokens
 from shoplake.sources.warehouse import latest_version, new_version_name
 
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
+# Spark trims whitespace around values when writing CSV unless told not to;
+# text must survive a staging round trip byte for byte.
+CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
