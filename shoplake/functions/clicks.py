@@ -48,16 +48,19 @@ def _typed_fields(parsed: Column) -> list:
 
 
 def flatten_clicks(df: DataFrame) -> DataFrame:
-    """Click log rows to the twelve click columns, event_time in local time with microseconds."""
-    valid = F.map_keys(metadata_map(F.col("event_metadata"))).isNotNull()
+    """Click log rows to the twelve click columns, event_time in local time with microseconds.
+
+    The metadata is parsed once in its own projection; the seven columns are
+    then read from the parsed struct (a malformed dict parses to all nulls).
+    """
     parsed = F.from_json(metadata_json(F.col("event_metadata")), _META_SCHEMA, JSON_OPTIONS)
-    meta = F.when(valid, parsed)
-    return df.select(
+    step = df.select(
         "session_id", "event_name",
         to_local_time(F.col("event_time"), keep_fraction=True).alias("event_time"),
-        "event_id", "traffic_source",
-        *_typed_fields(meta),
+        "event_id", "traffic_source", parsed.alias("_meta"),
     )
+    return step.select("session_id", "event_name", "event_time", "event_id", "traffic_source",
+                       *_typed_fields(F.col("_meta")))
 
 
 def _json_value(col: Column, is_number: bool) -> Column:
@@ -97,21 +100,22 @@ def decode_clicks(messages: DataFrame, keep=()) -> DataFrame:
     """Topic messages (a ``value`` column) to typed click rows; malformed messages are dropped.
 
     Columns named in ``keep`` (such as partition and offset) come first in the
-    output. Use :func:`malformed` for the messages this leaves out.
+    output. Use :func:`malformed` for the messages this leaves out. The JSON is
+    parsed once per message, in its own projection.
     """
     text = F.col("value").cast("string")
-    good = messages.where(is_json_object(text))
-    parsed = F.from_json(text, _wire_schema())
     extra = list(keep)
+    good = messages.select(*extra, text.alias("_text")).where(is_json_object(F.col("_text")))
+    step = good.select(*extra, F.from_json(F.col("_text"), _wire_schema()).alias("_msg"))
     cols = []
     for c in CLICK_COLUMNS:
-        v = parsed[c]
+        v = F.col("_msg")[c]
         if c in CLICK_META_INT:
             v = whole_int(v)
         elif c == "event_time":
             v = parse_wall_clock(v, keep_fraction=True)
         cols.append(v.alias(c))
-    return good.select(*extra, *cols)
+    return step.select(*extra, *cols)
 
 
 def _wire_schema() -> str:

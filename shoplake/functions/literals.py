@@ -20,10 +20,15 @@ JSON_OPTIONS = {"allowBackslashEscapingAnyCharacter": "true", "allowSingleQuotes
 
 
 def python_literal_to_json(text: Column) -> Column:
-    """Rewrite bare None/True/False outside quoted strings as JSON null/true/false."""
-    out = F.regexp_replace(text, _PREFIX + r"None\b", "$1null")
-    out = F.regexp_replace(out, _PREFIX + r"True\b", "$1true")
-    return F.regexp_replace(out, _PREFIX + r"False\b", "$1false")
+    """Rewrite bare None/True/False outside quoted strings as JSON null/true/false.
+
+    The rewrites run only on text that contains one of the words at all,
+    which most rows do not.
+    """
+    out = text
+    for word, json_word in (("None", "null"), ("True", "true"), ("False", "false")):
+        out = F.regexp_replace(out, _PREFIX + word + r"\b", "$1" + json_word)
+    return F.when(text.rlike(r"\b(None|True|False)\b"), out).otherwise(text)
 
 
 def is_list_text(text: Column) -> Column:

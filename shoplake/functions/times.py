@@ -12,21 +12,11 @@ from pyspark.sql import functions as F
 
 from shoplake.config import LOCAL_ZONE
 
-# date, time (whole seconds), fraction, zone
-_ISO = r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?\s*(Z|[+-]\d{2}:?\d{2})?\s*$"
-
-
-def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, _ISO, idx)
-
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-def _offset_seconds(zone: Column) -> Column:
-    """Seconds east of UTC of a zone suffix ('' and 'Z' give 0)."""
-    digits = F.regexp_replace(zone, ":", "")
-    sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.substring(digits, 2, 2).cast("int")
-    minutes = F.substring(digits, 4, 2).cast("int")
-    return F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (hours * 3600 + minutes * 60))
+# ISO date and time, optional fraction, optional zone
+_ISO = r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?\s*(Z|[+-]\d{2}:?\d{2})?\s*$"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})\s*$"
 
 
 def is_iso_time(text: Column) -> Column:
@@ -36,19 +26,27 @@ def is_iso_time(text: Column) -> Column:
 
 def parse_wall_clock(text: Column, keep_fraction: bool = True) -> Column:
     """The digits of the text as ``timestamp_ntz``, ignoring any zone suffix."""
-    frac = _part(text, 3) if keep_fraction else F.lit("")
-    wall = F.concat(_part(text, 1), F.lit(" "), _part(text, 2), frac)
-    return F.when(text.rlike(_ISO), wall.try_cast("timestamp_ntz"))
+    wall = F.when(text.rlike(_ISO), F.regexp_replace(text, _ZONE_SUFFIX, "").try_cast("timestamp_ntz"))
+    if keep_fraction:
+        return wall
+    micros = ntz_epoch_micros(wall)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(1_000_000)), F.expr(_EPOCH))
 
 
 def to_local_time(text: Column, keep_fraction: bool = True, zone: str = LOCAL_ZONE) -> Column:
     """Zoned (or zoneless = UTC) ISO text to wall-clock ``timestamp_ntz`` in ``zone``.
 
     With ``keep_fraction=False`` the fraction of a second is dropped, never rounded.
-    Null or unparsable text gives null.
+    Null or unparsable text gives null. Zoneless text gets an explicit ``Z``
+    so the session time zone never takes part; the instant then goes through
+    epoch microseconds to a UTC wall clock and on to ``zone``.
     """
-    wall = parse_wall_clock(text, keep_fraction)
-    utc = F.timestamp_add("SECOND", -_offset_seconds(_part(text, 4)), wall)
+    zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(F.trim(text), F.lit("Z")))
+    instant = F.when(text.rlike(_ISO), zoned.try_cast("timestamp"))
+    micros = F.unix_micros(instant)
+    if not keep_fraction:
+        micros = micros - F.pmod(micros, F.lit(1_000_000))
+    utc = F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
@@ -57,9 +55,6 @@ def local_to_utc(local: Column, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
 
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def ntz_epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a UTC wall-clock ``timestamp_ntz``."""
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)

@@ -20,7 +20,7 @@ from shoplake.plans.marts import normalize_phrase
 from shoplake.sources import feeds
 
 
-def approx_daily_sessions(spark: SparkSession, raw_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_sessions(spark: SparkSession, raw_dir: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct sessions and event ids per local day of the click log."""
     c = flatten_clicks(feeds.click_log(spark, raw_dir))
     return c.where(F.col("event_time").isNotNull()).groupBy(F.to_date("event_time").alias("day")).agg(
