@@ -1,7 +1,7 @@
 """Approximate and sketch-based reports.
 
-Distinct counts use HyperLogLog sketches (``approx_count_distinct`` and the
-mergeable ``hll_sketch_agg``), quantiles use ``percentile_approx``. Both are
+Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``, exact
+while a group holds few values), quantiles use ``percentile_approx``. Both are
 ordinary partial aggregates: each task builds a small sketch and only the
 sketches are shuffled, so their cost does not grow with a hot key.
 
@@ -20,12 +20,16 @@ from shoplake.plans.marts import normalize_phrase
 from shoplake.sources import feeds
 
 
-def approx_daily_sessions(spark: SparkSession, raw_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct sessions and event ids per local day of the click log."""
+def approx_daily_sessions(spark: SparkSession, raw_dir: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct sessions and event ids per local day of the click log.
+
+    DataSketches HLL sketches: exact while a day has few values (list mode),
+    about 1% relative standard error beyond, and mergeable across days.
+    """
     c = flatten_clicks(feeds.click_log(spark, raw_dir))
     return c.where(F.col("event_time").isNotNull()).groupBy(F.to_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("session_id", rsd).cast("bigint").alias("sessions"),
-        F.approx_count_distinct("event_id", rsd).cast("bigint").alias("events"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)).cast("bigint").alias("sessions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("event_id", lg_k)).cast("bigint").alias("events"))
 
 
 def approx_basket_quantiles(spark: SparkSession, raw_dir: str, accuracy: int = 10000) -> DataFrame:
