@@ -67,8 +67,14 @@ def paid_items(feed: DataFrame) -> DataFrame:
                     (F.col("it.quantity").cast("bigint") * F.col("it.item_price").cast("bigint")).alias("value"))
 
 
-def clicks(log: DataFrame) -> DataFrame:
-    """Flattened click rows, one per event_id."""
+def clicks(log: DataFrame, event_names=None) -> DataFrame:
+    """Flattened click rows, one per event_id, optionally only of some event names.
+
+    Copies of an event are identical rows, so filtering by event name before
+    the deduplication gives the same rows and shuffles only what is needed.
+    """
+    if event_names is not None:
+        log = log.where(F.col("event_name").isin(list(event_names)))
     return flatten_clicks(log.dropDuplicates(["event_id"]))
 
 
@@ -86,5 +92,5 @@ def read_bookings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return bookings(feeds.booking_feed(spark, raw_dir))
 
 
-def read_clicks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clicks(feeds.click_log(spark, raw_dir))
+def read_clicks(spark: SparkSession, raw_dir: str, event_names=None) -> DataFrame:
+    return clicks(feeds.click_log(spark, raw_dir), event_names)

@@ -98,7 +98,7 @@ def monthly_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per product: item views, cart adds, paid units and revenue; ``in_catalogue`` if the catalogue has it."""
-    clicks = base.read_clicks(spark, raw_dir).where(F.col("product_id").isNotNull())
+    clicks = base.read_clicks(spark, raw_dir, ["ITEM_DETAIL", "ADD_TO_CART"]).where(F.col("product_id").isNotNull())
     click_counts = clicks.groupBy("product_id").agg(
         F.count(F.when(F.col("event_name") == "ITEM_DETAIL", 1)).cast(LONG).alias("views"),
         F.count(F.when(F.col("event_name") == "ADD_TO_CART", 1)).cast(LONG).alias("cart_adds"),
@@ -363,8 +363,7 @@ def normalize_phrase(text) -> "F.Column":
 
 def top_search_keywords(spark: SparkSession, raw_dir: str, top: int = 20) -> DataFrame:
     """The most searched normalized phrases per local month, ranked by searches then phrase."""
-    c = base.read_clicks(spark, raw_dir).where(
-        (F.col("event_name") == "SEARCH") & F.col("event_time").isNotNull())
+    c = base.read_clicks(spark, raw_dir, ["SEARCH"]).where(F.col("event_time").isNotNull())
     p = c.select(month_start(F.col("event_time")).alias("month"),
                  normalize_phrase(F.col("search_keywords")).alias("phrase"), "session_id").where(
         F.col("phrase").isNotNull())

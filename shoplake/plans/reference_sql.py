@@ -193,7 +193,7 @@ def _wire_text(key: str) -> str:
     return f"json_extract_string(v, '$.{key}') AS {key}"
 
 
-CLICK_DECODE = f"""WITH m AS (SELECT partition, "offset", decode(value) AS v FROM click_messages),
+CLICK_DECODE = rf"""WITH m AS (SELECT partition, "offset", decode(value) AS v FROM click_messages),
 ok AS (SELECT * FROM m WHERE CASE WHEN json_valid(v) THEN json_type(v) END = 'OBJECT')
 SELECT partition, "offset", {_wire_text('session_id')}, {_wire_text('event_name')},
        CASE WHEN regexp_full_match(json_extract_string(v, '$.event_time'), {_ISO_RE})
