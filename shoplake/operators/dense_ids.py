@@ -26,11 +26,16 @@ def dense_ids(df: DataFrame, keys, id_col: str, num_partitions: int = None) -> D
     """Number the rows of ``df`` 1..N by ``keys`` ascending, nulls last; ``id_col`` comes first.
 
     ``df`` should already be distinct on ``keys`` for the ids to be a key.
+    ``num_partitions`` fixes the number of range partitions; by default
+    adaptive execution chooses it from the data size.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *_order(keys)).sortWithinPartitions(*_order(keys))
+    # Without an explicit count, adaptive execution sizes the range partitions and
+    # only merges neighbours, so partition order still follows key order.
+    ranged = df.repartitionByRange(num_partitions, *_order(keys)) if num_partitions \
+        else df.repartitionByRange(*_order(keys))
+    ordered = ranged.sortWithinPartitions(*_order(keys))
     mid = F.monotonically_increasing_id()
     staged = ordered.select(
         "*",

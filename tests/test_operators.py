@@ -22,8 +22,8 @@ def test_dense_ids_match_global_row_number(spark):
     df = spark.createDataFrame(_rows(1, 400), "s string, i int, d double").distinct()
     keys = ["s", "i", "d"]
     expected = df.select(F.row_number().over(Window.orderBy(*[F.col(k).asc_nulls_last() for k in keys])).alias("id"), *keys)
-    for parts in (1, 3, 8):
-        got = dense_ids(df.repartition(parts), keys, "id", num_partitions=parts)
+    for parts in (None, 1, 3, 8):
+        got = dense_ids(df.repartition(parts or 5), keys, "id", num_partitions=parts)
         assert sorted(got.collect(), key=lambda r: r.id) == sorted(expected.collect(), key=lambda r: r.id)
         ids = [r.id for r in got.collect()]
         assert sorted(ids) == list(range(1, df.count() + 1))
