@@ -1,0 +1,17 @@
+"""Joins against a lookup side whose size is checked before it is broadcast."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may have and still be broadcast to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup`` unchanged.
+
+    The check counts at most ``max_rows + 1`` rows of the lookup side (a small
+    job over a small table). Beyond the bound Spark plans a shuffled join.
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup

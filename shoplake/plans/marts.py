@@ -4,8 +4,11 @@ business growth and customer activity.
 Every mart is one lazy plan over the distinct bookings and deduplicated
 clicks of :mod:`shoplake.plans.base`. Aggregations use partial (map-side)
 aggregation, so a very active customer or a crawler session is combined on
-the map side before any shuffle; per-group rankings use window functions with
-a rank limit, which Spark turns into a partial top-k before the exchange.
+the map side before any shuffle; a distinct count shuffles on (group, value)
+first, so a hot group is spread too. Per-group rankings use window functions
+with a rank limit, which Spark turns into a partial top-k before the exchange.
+Product and customer lookups are broadcast only after their row count is
+checked against a bound; beyond it Spark shuffles both sides.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from shoplake.config import PAID_STATUS
 from shoplake.functions.checks import parse_date
 from shoplake.functions.times import month_start
+from shoplake.operators.joins import bounded_broadcast
 from shoplake.operators.ranking import ntile_by
 from shoplake.plans import base
 from shoplake.plans.ingest import booking_lines
@@ -67,7 +71,7 @@ def brand_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Units, revenue and orders of paid items per product brand (null for unknown products)."""
     items = base.paid_items(feeds.booking_feed(spark, raw_dir))
     attrs = base.product_attributes(feeds.product_feed(spark, raw_dir)).select("product_id", "brand")
-    return items.join(attrs, "product_id", "left").groupBy("brand").agg(
+    return items.join(bounded_broadcast(attrs), "product_id", "left").groupBy("brand").agg(
         _sum("quantity").alias("units"),
         _sum("value").alias("revenue"),
         F.count_distinct("booking_id").cast(LONG).alias("orders"),
@@ -155,7 +159,7 @@ def _customer_home(spark, raw_dir, with_location: bool = True) -> DataFrame:
 def country_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Paid revenue, buyers and orders per customer home country and province."""
     paid = base.paid_bookings(feeds.booking_feed(spark, raw_dir))
-    joined = paid.join(_customer_home(spark, raw_dir), "customer_id", "left")
+    joined = paid.join(bounded_broadcast(_customer_home(spark, raw_dir)), "customer_id", "left")
     return joined.groupBy("home_country", "home_location").agg(
         _sum("items_value").alias("revenue"),
         F.count_distinct("customer_id").cast(LONG).alias("buyers"),
@@ -167,7 +171,7 @@ def category_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly paid units and revenue by master and sub category, with each category's share of the month."""
     items = base.paid_items(feeds.booking_feed(spark, raw_dir)).where(F.col("month").isNotNull())
     attrs = base.product_attributes(feeds.product_feed(spark, raw_dir)).drop("brand")
-    per = items.join(attrs, "product_id", "left").groupBy("month", "master_category", "sub_category").agg(
+    per = items.join(bounded_broadcast(attrs), "product_id", "left").groupBy("month", "master_category", "sub_category").agg(
         _sum("quantity").alias("units"), _sum("value").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("month"))
     return per.withColumn("share", F.when(total != 0, F.col("revenue") / total).cast("double"))
@@ -177,7 +181,7 @@ def top_products_per_category(spark: SparkSession, raw_dir: str, top: int = 10)
     """Top products by paid revenue in each master category; ties share a rank and are all kept."""
     items = base.paid_items(feeds.booking_feed(spark, raw_dir))
     attrs = base.product_attributes(feeds.product_feed(spark, raw_dir)).select("product_id", "master_category")
-    revenue = items.join(attrs, "product_id", "inner").groupBy("master_category", "product_id").agg(
+    revenue = items.join(bounded_broadcast(attrs), "product_id", "inner").groupBy("master_category", "product_id").agg(
         _sum("value").alias("revenue")).where(F.col("revenue").isNotNull())
     rank = F.rank().over(Window.partitionBy("master_category").orderBy(F.col("revenue").desc()))
     return revenue.withColumn("rank", rank.cast("int")).where(F.col("rank") <= top) \
@@ -230,7 +234,7 @@ def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     paid = base.paid_bookings(feeds.booking_feed(spark, raw_dir)).where(F.col("customer_id").isNotNull())
     per_customer = paid.groupBy("customer_id").agg(F.count_distinct("booking_id").alias("n"))
     home = _customer_home(spark, raw_dir, with_location=False)
-    return per_customer.join(home, "customer_id", "left").groupBy("home_country").agg(
+    return per_customer.join(bounded_broadcast(home), "customer_id", "left").groupBy("home_country").agg(
         F.count(F.lit(1)).cast(LONG).alias("buyers"),
         F.count(F.when(F.col("n") >= 2, 1)).cast(LONG).alias("repeat_buyers"),
     ).withColumn("rate", (F.col("repeat_buyers") / F.col("buyers")).cast("double"))
@@ -267,7 +271,7 @@ def age_band_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
     attrs = s.groupBy("customer_id").agg(F.min(key).alias("k")).select(
         "customer_id", F.col("k.b").alias("birthdate"), F.col("k.g").alias("gender"))
     paid = base.paid_bookings(feeds.booking_feed(spark, raw_dir))
-    j = paid.join(attrs, "customer_id", "left")
+    j = paid.join(bounded_broadcast(attrs), "customer_id", "left")
     d, b = F.col("local_date"), F.col("birthdate")
     before_birthday = (F.month(d) < F.month(b)) | ((F.month(d) == F.month(b)) & (F.dayofmonth(d) < F.dayofmonth(b)))
     age = F.year(d) - F.year(b) - F.when(before_birthday, 1).otherwise(0)
