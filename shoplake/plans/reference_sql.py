@@ -133,7 +133,8 @@ FROM stats WHERE promo_code IS NOT NULL GROUP BY 1"""
 
 REPEATED_BOOKINGS = """WITH per_row AS (SELECT *, count(*) AS copies FROM booking_feed GROUP BY ALL)
 SELECT booking_id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
-       list_sort(list_distinct(list(payment_status) FILTER (WHERE payment_status IS NOT NULL))) AS statuses
+       coalesce(list_sort(list_distinct(list(payment_status) FILTER (WHERE payment_status IS NOT NULL))),
+                CAST([] AS VARCHAR[])) AS statuses
 FROM per_row GROUP BY booking_id HAVING sum(copies) >= 2"""
 
 KEY_VIOLATIONS = """WITH p AS (SELECT id AS k, count(*) AS copies FROM product_feed GROUP BY id, gender, masterCategory, subCategory,
@@ -230,3 +231,272 @@ REFERENCE_SQL = {
     "crawler_sessions": CRAWLER_SESSIONS,
     "late_click_events": LATE_CLICK_EVENTS,
 }
+
+# -- catalogue, customers and marts ---------------------------------------------
+
+_TOKENS = "('NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '#N/A', '<NA>', '')"
+_SHOPPER_TOKENS = "('NA', 'N/A', 'NULL', 'null', 'NaN', 'None', '')"
+_WS = r"[\s\p{Z}]"
+_AUDIENCE = "(?:unisex|girl's|boy's|girls|boys|kids|teen|mens|men)"
+
+
+def _tok(col: str, tokens: str = _TOKENS) -> str:
+    return f"(CASE WHEN {col} IN {tokens} THEN NULL ELSE {col} END)"
+
+
+def _brand(name: str) -> str:
+    pattern = f"'(?is)^(.*?){_WS}+{_AUDIENCE.replace(chr(39), chr(39) * 2)}\\b'"
+    before = f"(CASE WHEN regexp_matches({name}, {pattern}) THEN regexp_extract({name}, {pattern}, 1) END)"
+    first = f"nullif(regexp_extract({name}, '([^\\s\\p{{Z}}]+)', 1), '')"
+    return f"regexp_replace(coalesce({before}, {first}), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+PRODUCTS = f"""prod AS (
+  SELECT TRY_CAST(id AS INTEGER) AS id, {_tok('gender')} AS gender, {_tok('masterCategory')} AS master_category,
+         {_tok('subCategory')} AS sub_category, {_tok('articleType')} AS article_type,
+         {_tok('baseColour')} AS base_colour, {_tok('season')} AS season,
+         coalesce(TRY_CAST(trunc(TRY_CAST({_tok('year')} AS DOUBLE)) AS INTEGER), 0) AS year,
+         {_tok('usage')} AS usage, {_tok('productDisplayName')} AS product_display_name,
+         {_brand(_tok('productDisplayName'))} AS brand
+  FROM product_feed),
+attrs AS (
+  SELECT id AS product_id, min(brand) AS brand,
+         first(master_category ORDER BY master_category ASC NULLS LAST, sub_category ASC NULLS LAST) AS master_category,
+         first(sub_category ORDER BY master_category ASC NULLS LAST, sub_category ASC NULLS LAST) AS sub_category
+  FROM prod WHERE id IS NOT NULL GROUP BY id)"""
+
+_DATE_RE = r"'\d{4}-\d{2}-\d{2}'"
+
+
+def _date(col: str) -> str:
+    return f"(CASE WHEN regexp_full_match({col}, {_DATE_RE}) THEN TRY_CAST({col} AS DATE) END)"
+
+
+CUSTOMERS = f"""cust AS (
+  SELECT customer_id, {_tok('first_name', _SHOPPER_TOKENS)} AS first_name, {_tok('last_name', _SHOPPER_TOKENS)} AS last_name,
+         {_tok('username', _SHOPPER_TOKENS)} AS username, {_tok('email', _SHOPPER_TOKENS)} AS email,
+         {_tok('gender', _SHOPPER_TOKENS)} AS gender, {_date(_tok('birthdate', _SHOPPER_TOKENS))} AS birthdate,
+         {_tok('device_type', _SHOPPER_TOKENS)} AS device_type, {_tok('device_id', _SHOPPER_TOKENS)} AS device_id,
+         {_tok('device_version', _SHOPPER_TOKENS)} AS device_version, home_location_lat, home_location_long,
+         {_tok('home_location', _SHOPPER_TOKENS)} AS home_location, {_tok('home_country', _SHOPPER_TOKENS)} AS home_country,
+         {_date(_tok('first_join_date', _SHOPPER_TOKENS))} AS first_join_date
+  FROM shopper_feed)"""
+
+PAID_ITEMS = f"""items AS (
+  SELECT booking_id, customer_id, month, {_int('it.product_id')} AS product_id, {_int('it.quantity')} AS quantity,
+         {_int('it.item_price')} AS item_price,
+         CAST({_int('it.quantity')} AS BIGINT) * {_int('it.item_price')} AS value
+  FROM (SELECT booking_id, customer_id, month, unnest(items) AS it FROM stats WHERE paid))"""
+
+PRODUCT_INGEST = f"""WITH {PRODUCTS}
+SELECT * FROM prod"""
+
+PRODUCT_BRAND = f"""SELECT id, productDisplayName AS product_display_name, {_brand('productDisplayName')} AS brand FROM product_feed"""
+
+DIM_PRODUCT = f"""WITH {PRODUCTS}
+SELECT id AS product_id, product_display_name AS display_name, brand, master_category, sub_category, article_type,
+       gender, base_colour AS colour, year, usage, season
+FROM (SELECT DISTINCT * FROM prod)"""
+
+CUSTOMER_INGEST = f"""WITH {CUSTOMERS}
+SELECT * FROM cust"""
+
+DIM_CUSTOMER = f"""WITH {CUSTOMERS}
+SELECT customer_id, first_name, last_name, username, email, gender, birthdate AS dob, home_location,
+       home_country AS country, first_join_date, device_id, device_type, device_version, home_location_long,
+       home_location_lat
+FROM (SELECT DISTINCT * FROM cust)"""
+
+BRAND_REVENUE = f"""WITH {BOOKINGS}, {PRODUCTS}, {PAID_ITEMS}
+SELECT a.brand, CAST(sum(i.quantity) AS BIGINT) AS units, CAST(sum(i.value) AS BIGINT) AS revenue,
+       count(DISTINCT i.booking_id) AS orders
+FROM items i LEFT JOIN attrs a ON i.product_id = a.product_id
+GROUP BY a.brand"""
+
+CATEGORY_MIX = f"""WITH {BOOKINGS}, {PRODUCTS}, {PAID_ITEMS},
+per AS (
+  SELECT i.month, a.master_category, a.sub_category, CAST(sum(i.quantity) AS BIGINT) AS units,
+         CAST(sum(i.value) AS BIGINT) AS revenue
+  FROM items i LEFT JOIN attrs a ON i.product_id = a.product_id
+  WHERE i.month IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY month) <> 0
+               THEN revenue / sum(revenue) OVER (PARTITION BY month) END AS share
+FROM per"""
+
+TOP_PRODUCTS_PER_CATEGORY = f"""WITH {BOOKINGS}, {PRODUCTS}, {PAID_ITEMS},
+r AS (
+  SELECT a.master_category, i.product_id, CAST(sum(i.value) AS BIGINT) AS revenue
+  FROM items i JOIN attrs a ON i.product_id = a.product_id
+  GROUP BY ALL HAVING sum(i.value) IS NOT NULL)
+SELECT master_category, product_id, revenue,
+       CAST(rank() OVER (PARTITION BY master_category ORDER BY revenue DESC) AS INTEGER) AS rank
+FROM r QUALIFY rank() OVER (PARTITION BY master_category ORDER BY revenue DESC) <= 10"""
+
+COUNTRY_REVENUE = f"""WITH {BOOKINGS},
+home AS (
+  SELECT customer_id,
+         first(home_country ORDER BY home_country ASC NULLS LAST, home_location ASC NULLS LAST) AS home_country,
+         first(home_location ORDER BY home_country ASC NULLS LAST, home_location ASC NULLS LAST) AS home_location
+  FROM shopper_feed WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT h.home_country, h.home_location, CAST(sum(s.items_value) AS BIGINT) AS revenue,
+       count(DISTINCT s.customer_id) AS buyers, count(DISTINCT s.booking_id) AS orders
+FROM stats s LEFT JOIN home h ON s.customer_id = h.customer_id
+WHERE s.paid GROUP BY ALL"""
+
+REPEAT_PURCHASE_RATE = f"""WITH {BOOKINGS},
+pc AS (SELECT customer_id, count(DISTINCT booking_id) AS n FROM stats WHERE paid AND customer_id IS NOT NULL GROUP BY 1),
+home AS (SELECT customer_id, min(home_country) AS home_country FROM shopper_feed WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT h.home_country, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS rate
+FROM pc LEFT JOIN home h ON pc.customer_id = h.customer_id GROUP BY 1"""
+
+NEW_CUSTOMERS_BY_MONTH = f"""WITH {BOOKINGS},
+j AS (SELECT customer_id, min({_date('first_join_date')}) AS joined_on FROM shopper_feed
+      WHERE customer_id IS NOT NULL GROUP BY 1 HAVING min({_date('first_join_date')}) IS NOT NULL),
+conv AS (SELECT DISTINCT j.customer_id FROM j JOIN stats s ON s.customer_id = j.customer_id
+         WHERE s.paid AND datediff('day', j.joined_on, CAST(s.created_local AS DATE)) BETWEEN 0 AND 30)
+SELECT CAST(date_trunc('month', joined_on) AS DATE) AS month, count(*) AS joined, count(conv.customer_id) AS converted
+FROM j LEFT JOIN conv ON j.customer_id = conv.customer_id GROUP BY 1"""
+
+COHORT_RETENTION = f"""WITH {BOOKINGS},
+act AS (SELECT DISTINCT customer_id, month FROM stats WHERE paid AND customer_id IS NOT NULL AND month IS NOT NULL),
+coh AS (SELECT customer_id, min(month) AS cohort FROM act GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM coh GROUP BY 1),
+lm AS (SELECT max(month) AS last_month FROM act),
+grid AS (SELECT cohort, cohort_size, k AS months_after FROM sizes, range(0, 13) t(k), lm
+         WHERE cohort + to_months(k) <= last_month),
+cnt AS (SELECT coh.cohort, datediff('month', coh.cohort, act.month) AS k, count(*) AS active
+        FROM act JOIN coh ON act.customer_id = coh.customer_id GROUP BY 1, 2)
+SELECT g.cohort, CAST(g.months_after AS INTEGER) AS months_after, g.cohort_size, coalesce(c.active, 0) AS active,
+       CAST(coalesce(c.active, 0) AS DOUBLE) / g.cohort_size AS retention
+FROM grid g LEFT JOIN cnt c ON c.cohort = g.cohort AND c.k = g.months_after"""
+
+MONTHLY_GROWTH = f"""WITH {BOOKINGS},
+pm AS (SELECT month, coalesce(CAST(sum(items_value) AS BIGINT), 0) AS revenue, count(DISTINCT booking_id) AS orders,
+              count(DISTINCT customer_id) AS customers
+       FROM stats WHERE paid AND created_local IS NOT NULL GROUP BY 1),
+span AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM pm),
+f AS (SELECT span.month, coalesce(pm.revenue, 0) AS revenue, coalesce(pm.orders, 0) AS orders,
+             coalesce(pm.customers, 0) AS customers
+      FROM span LEFT JOIN pm ON pm.month = span.month)
+SELECT *, CASE WHEN lag(revenue) OVER (ORDER BY month) <> 0
+               THEN revenue / lag(revenue) OVER (ORDER BY month) - 1 END AS revenue_growth
+FROM f"""
+
+AGE_BAND_SPEND = f"""WITH {BOOKINGS},
+a AS (SELECT customer_id, first(bd ORDER BY bd ASC NULLS LAST, gender ASC NULLS LAST) AS bd,
+             first(gender ORDER BY bd ASC NULLS LAST, gender ASC NULLS LAST) AS gender
+      FROM (SELECT customer_id, {_date('birthdate')} AS bd, gender FROM shopper_feed WHERE customer_id IS NOT NULL)
+      GROUP BY 1),
+j AS (SELECT s.customer_id, s.booking_id, s.items_value, a.bd, a.gender, CAST(s.created_local AS DATE) AS d
+      FROM stats s LEFT JOIN a ON s.customer_id = a.customer_id WHERE s.paid),
+ages AS (SELECT *, year(d) - year(bd) - CASE WHEN month(d) < month(bd) OR (month(d) = month(bd) AND day(d) < day(bd))
+                                              THEN 1 ELSE 0 END AS age FROM j)
+SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 18 THEN 'under 18' WHEN age <= 24 THEN '18-24'
+            WHEN age <= 34 THEN '25-34' WHEN age <= 44 THEN '35-44' WHEN age <= 54 THEN '45-54' ELSE '55+' END AS age_band,
+       gender, count(DISTINCT customer_id) AS buyers, count(DISTINCT booking_id) AS orders,
+       CAST(sum(items_value) AS BIGINT) AS revenue
+FROM ages GROUP BY ALL"""
+
+# click metadata read with regular expressions: an independent reading of the dict literal
+_META_OK = r"regexp_full_match(event_metadata, '(?s)\s*\{.*\}\s*')"
+
+
+def _meta_number(key: str) -> str:
+    raw = f"TRY_CAST(nullif(regexp_extract(event_metadata, '''{key}'': ([-0-9.eE+]+)', 1), '') AS DOUBLE)"
+    return f"(CASE WHEN {_META_OK} THEN {_int(raw)} END)"
+
+
+def _meta_text(key: str) -> str:
+    quoted = (f"regexp_extract(event_metadata, '''{key}'': (?:''((?:[^''\\\\]|\\\\.)*)''|\"((?:[^\"\\\\]|\\\\.)*)\")', "
+              f"['a', 'b'])")
+    picked = f"coalesce(nullif({quoted}.a, ''), nullif({quoted}.b, ''))"
+    return f"(CASE WHEN {_META_OK} THEN regexp_replace({picked}, '\\\\(.)', '\\1', 'g') END)"
+
+
+CLICK_META = f"""cm AS (
+  SELECT session_id, event_name, {_local('event_time', False)} AS t, event_id, traffic_source,
+         {_meta_number('quantity')} AS quantity, {_meta_number('item_price')} AS item_price,
+         {_meta_text('payment_status')} AS payment_status, {_meta_text('search_keywords')} AS search_keywords
+  FROM (SELECT DISTINCT ON (event_id) * FROM click_log))"""
+
+SESSION_FUNNEL = f"""WITH {CLICK_META},
+s AS (SELECT session_id, min(t) AS first_t, bool_or(event_name = 'ITEM_DETAIL') AS viewed,
+             bool_or(event_name = 'ADD_TO_CART') AS carted, bool_or(event_name = 'BOOKING') AS booked,
+             bool_or(event_name = 'BOOKING' AND payment_status = 'Success') AS paid
+      FROM cm GROUP BY 1)
+SELECT CAST(date_trunc('month', first_t) AS DATE) AS month, count(*) AS sessions,
+       count(*) FILTER (WHERE viewed) AS viewed, count(*) FILTER (WHERE carted) AS carted,
+       count(*) FILTER (WHERE booked) AS booked, count(*) FILTER (WHERE paid) AS paid
+FROM s WHERE first_t IS NOT NULL GROUP BY 1"""
+
+CART_ABANDONMENT = f"""WITH {CLICK_META},
+s AS (SELECT session_id, min(t) AS first_t, bool_or(event_name = 'ADD_TO_CART') AS carted,
+             bool_or(event_name = 'BOOKING') AS booked,
+             sum(CASE WHEN event_name = 'ADD_TO_CART' THEN CAST(quantity AS BIGINT) * item_price END) AS cart_value
+      FROM cm GROUP BY 1)
+SELECT CAST(first_t AS DATE) AS day, count(*) AS carting_sessions, count(*) FILTER (WHERE NOT booked) AS abandoned,
+       CAST(sum(cart_value) FILTER (WHERE NOT booked) AS BIGINT) AS abandoned_value
+FROM s WHERE carted AND first_t IS NOT NULL GROUP BY 1"""
+
+TRAFFIC_SOURCE_CONVERSION = f"""WITH {BOOKINGS}, {CLICKS},
+s AS (SELECT session_id, min(t) AS first_t, min(traffic_source) AS traffic_source FROM c GROUP BY 1),
+pb AS (SELECT session_id, sum(items_value) AS revenue FROM stats WHERE paid GROUP BY 1)
+SELECT CAST(date_trunc('month', s.first_t) AS DATE) AS month, s.traffic_source, count(*) AS sessions,
+       count(pb.session_id) AS converted, CAST(sum(pb.revenue) AS BIGINT) AS revenue
+FROM s LEFT JOIN pb ON s.session_id = pb.session_id
+WHERE s.first_t IS NOT NULL GROUP BY ALL"""
+
+TOP_SEARCH_KEYWORDS = rf"""WITH {CLICK_META},
+p AS (SELECT CAST(date_trunc('month', t) AS DATE) AS month,
+             nullif(trim(regexp_replace(lower(search_keywords), '{_WS}+', ' ', 'g')), '') AS phrase, session_id
+      FROM cm WHERE event_name = 'SEARCH' AND t IS NOT NULL),
+cnt AS (SELECT month, phrase, count(*) AS searches, count(DISTINCT session_id) AS sessions
+        FROM p WHERE phrase IS NOT NULL GROUP BY 1, 2)
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY searches DESC, phrase ASC) AS INTEGER) AS rank,
+       phrase, searches, sessions
+FROM cnt QUALIFY row_number() OVER (PARTITION BY month ORDER BY searches DESC, phrase ASC) <= 20"""
+
+FACT_KEY_COVERAGE = f"""WITH {LINES}
+SELECT 'customer_id' AS key_column, count(*) AS fact_rows, count(*) FILTER (WHERE customer_id IS NULL) AS null_rows
+FROM lines
+UNION ALL SELECT 'product_id', count(*), count(*) FILTER (WHERE product_id IS NULL) FROM lines
+UNION ALL SELECT 'payment_id', count(*), count(*) FILTER (WHERE payment_method IS NULL OR payment_status IS NULL) FROM lines
+UNION ALL SELECT 'shipment_id', count(*), count(*) FILTER (WHERE shipment_fee IS NULL OR shipment_date_limit IS NULL
+       OR shipment_location_lat IS NULL OR shipment_location_long IS NULL) FROM lines
+UNION ALL SELECT 'promotion_id', count(*), count(*) FILTER (WHERE promo_code IS NULL OR promo_amount IS NULL) FROM lines"""
+
+UNREFERENCED_SHIPMENTS = f"""SELECT * FROM ({DIM_SHIPMENT})
+WHERE shipment_fee IS NULL OR shipment_date_limit IS NULL OR shipment_location_lat IS NULL
+   OR shipment_location_long IS NULL"""
+
+ORPHAN_LINES = f"""WITH {LINES}
+SELECT booking_id, item_no, 'customer' AS kind, customer_id AS missing_id FROM lines
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shopper_feed WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT booking_id, item_no, 'product', CAST(product_id AS BIGINT) FROM lines
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM product_feed WHERE id IS NOT NULL)"""
+
+REFERENCE_SQL.update({
+    "product_ingest": PRODUCT_INGEST,
+    "product_brand": PRODUCT_BRAND,
+    "dim_product": DIM_PRODUCT,
+    "customer_ingest": CUSTOMER_INGEST,
+    "dim_customer": DIM_CUSTOMER,
+    "brand_revenue": BRAND_REVENUE,
+    "category_mix": CATEGORY_MIX,
+    "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY,
+    "country_revenue": COUNTRY_REVENUE,
+    "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
+    "new_customers_by_month": NEW_CUSTOMERS_BY_MONTH,
+    "cohort_retention": COHORT_RETENTION,
+    "monthly_growth": MONTHLY_GROWTH,
+    "age_band_spend": AGE_BAND_SPEND,
+    "session_funnel": SESSION_FUNNEL,
+    "cart_abandonment": CART_ABANDONMENT,
+    "traffic_source_conversion": TRAFFIC_SOURCE_CONVERSION,
+    "top_search_keywords": TOP_SEARCH_KEYWORDS,
+    "fact_key_coverage": FACT_KEY_COVERAGE,
+    "unreferenced_shipments": UNREFERENCED_SHIPMENTS,
+    "orphan_lines": ORPHAN_LINES,
+})
