@@ -82,3 +82,22 @@ def test_stream_session_activity_equals_batch(spark, small):
     assert sorted(streamed.collect()) == sorted(batch.collect())
     dedup = stateful.click_stream_dedup(spark, small)
     assert dedup.count() == decoded.count()
+
+
+def test_publish_then_ingest_round_trip(spark, small, scratch_dir):
+    from shoplake.plans.clicks import click_flatten, publish_clicks
+    topic = f"{scratch_dir}/topic"
+    published = publish_clicks(spark, small, topic)
+    flat = click_flatten(spark, small)
+    assert published.count() == flat.count()
+    msgs = spark.read.parquet(topic)
+    per_partition = msgs.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                                                  F.count(F.lit(1)).alias("n")).collect()
+    assert all(r.lo == 0 and r.hi == r.n - 1 for r in per_partition)
+    wh = Warehouse(spark, scratch_dir)
+    table = stream_ingest.click_table(spark, stream_ingest.ingest_clicks(spark, topic, wh, trigger="processing"))
+    assert sorted(table.collect(), key=repr) == sorted(flat.collect(), key=repr)
+    # a second publish continues the offsets of each partition
+    publish_clicks(spark, small, topic, limit=5)
+    again = spark.read.parquet(topic).groupBy("partition", "offset").count().where("count > 1")
+    assert again.count() == 0
