@@ -5,8 +5,8 @@ Two strategies:
 * ``high_water_mark``: keep incoming rows whose key is strictly above the
   largest stored key (0 for an empty integer key, the all-zero UUID for an
   empty UUID key). Changed rows at or below the mark are ignored. For random
-  UUID keys this admits almost nothing; it is kept for parity with the
-  original daily load.
+  UUID keys this admits almost nothing; it is kept for loads that are
+  defined by this rule.
 * ``new_keys``: keep incoming rows whose key is not stored yet (a left anti
   join). Rerunning it appends nothing, and a series of loads equals one full
   load of the keys seen.

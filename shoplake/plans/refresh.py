@@ -7,7 +7,7 @@ A refresh loads each bronze table in its own mode and then rebuilds silver:
 * ``incremental`` appends only new rows: integer keys above the stored
   high-water mark (products, customers), and for bookings either the keys
   not stored yet (``new_keys``, the default) or the UUID high-water mark
-  (``high_water_mark``, kept for parity; it drops most random UUIDs).
+  (``high_water_mark``, the classic daily-load rule; it drops most random UUIDs).
 
 Before anything is written the proposed bronze state is validated: product
 and customer keys must stay unique and non-null. Parents are written before
