@@ -27,6 +27,7 @@ from shoplake.schemas import BRONZE_TRANSACTION
 from shoplake.sources import feeds
 from shoplake.sources.csv import read_staged, staging_path, write_staged
 from shoplake.sources.warehouse import Warehouse
+from shoplake.streaming.ingest import ingest_clicks
 
 log = logging.getLogger(__name__)
 
@@ -161,21 +162,28 @@ def run_sql(spark: SparkSession, query: str, warehouse: Warehouse = None) -> Dat
     return spark.sql(query)
 
 
-# An example analyst query over the silver layer: paid revenue per brand and month.
-BRAND_MONTH_SQL = """
-SELECT trunc(to_date(f.created_at), 'MM') AS month, p.brand,
-       count(DISTINCT f.booking_id) AS orders,
-       sum(CAST(f.quantity AS BIGINT) * f.item_price) AS revenue
-FROM silver.fact_transaction f
-JOIN silver.dim_payment pay ON f.payment_id = pay.payment_id
-LEFT JOIN silver.dim_product p ON f.product_id = p.product_id
-WHERE pay.payment_status = 'Success'
-GROUP BY 1, 2
+# An example analyst query over the silver and stream layers: paid orders and
+# revenue per local month beside the month's browsing sessions.
+MONTHLY_ORDERS_AND_SESSIONS_SQL = """
+WITH revenue AS (
+  SELECT trunc(to_date(f.created_at), 'MM') AS month, count(DISTINCT f.booking_id) AS orders,
+         sum(CAST(f.quantity AS BIGINT) * f.item_price) AS revenue
+  FROM silver.fact_transaction f
+  JOIN silver.dim_payment pay ON f.payment_id = pay.payment_id
+  WHERE pay.payment_status = 'Success'
+  GROUP BY 1),
+visits AS (
+  SELECT trunc(to_date(event_time), 'MM') AS month, count(DISTINCT session_id) AS sessions
+  FROM stream.click_activity
+  GROUP BY 1)
+SELECT coalesce(r.month, v.month) AS month, r.orders, r.revenue, v.sessions
+FROM revenue r FULL OUTER JOIN visits v ON r.month = v.month
 """
 
 
-def warehouse_sql(spark: SparkSession, raw_dir: str, query: str = BRAND_MONTH_SQL) -> DataFrame:
-    """Refresh the warehouse from the exports, then run an analyst's SQL over its layers."""
+def warehouse_sql(spark: SparkSession, raw_dir: str, query: str = MONTHLY_ORDERS_AND_SESSIONS_SQL) -> DataFrame:
+    """Refresh bronze and silver from the exports, ingest the click topic, then run an analyst's SQL."""
     wh = Warehouse(spark)
     refresh(spark, raw_dir, check_keys=False, warehouse=wh)
+    ingest_clicks(spark, f"{raw_dir.rstrip('/')}/click_messages.parquet", wh)
     return run_sql(spark, query, wh)

@@ -32,8 +32,9 @@ from shoplake.streaming.ingest import _topic, wait_until_drained
 _POS = ["timestamp", "partition", "offset"]
 
 
-def _decoded_stream(spark: SparkSession, topic_location: str, bootstrap: str = None) -> DataFrame:
-    msgs = read_topic(spark, topic_location, bootstrap, streaming=True)
+def _decoded_stream(spark: SparkSession, topic_location: str, bootstrap: str = None,
+                    max_files_per_trigger: int = None) -> DataFrame:
+    msgs = read_topic(spark, topic_location, bootstrap, streaming=True, max_files_per_trigger=max_files_per_trigger)
     return decode_clicks(msgs, keep=_POS)
 
 
@@ -65,10 +66,12 @@ def _dedup_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     rows.write.mode("append").parquet(f"{path}/batch={batch_id}")
 
 
-def dedup_clicks(spark: SparkSession, topic_location: str, bootstrap: str = None, trigger: str = "availableNow") -> str:
+def dedup_clicks(spark: SparkSession, topic_location: str, bootstrap: str = None, trigger: str = "availableNow",
+                 max_files_per_trigger: int = None) -> str:
     """Stream the topic into a click table that holds each event_id once; return its folder."""
     path = _stream_root(spark, "click_activity_dedup")
-    return _run_batches(_decoded_stream(spark, topic_location, bootstrap), path, _dedup_batch, trigger=trigger)
+    stream = _decoded_stream(spark, topic_location, bootstrap, max_files_per_trigger)
+    return _run_batches(stream, path, _dedup_batch, trigger=trigger)
 
 
 def dedup_table(spark: SparkSession, path: str) -> DataFrame:

@@ -101,3 +101,36 @@ def test_publish_then_ingest_round_trip(spark, small, scratch_dir):
     publish_clicks(spark, small, topic, limit=5)
     again = spark.read.parquet(topic).groupBy("partition", "offset").count().where("count > 1")
     assert again.count() == 0
+
+
+def _message(partition, offset, published, event_id, name):
+    import datetime
+    # a made-up click message for the test
+    value = ('{"session_id": "s1", "event_name": "%s", "event_time": "2024-11-01 07:08:16.225163+0700", '
+             '"event_id": "%s", "traffic_source": "WEB"}' % (name, event_id))
+    return ("shop-clicks", partition, offset, datetime.datetime(2024, 11, 1, 0, 0, published), 0, None,
+            bytearray(value.encode()))
+
+
+def test_stream_dedup_keeps_earliest_copy_across_batches(spark, scratch_dir):
+    from shoplake.schemas import TOPIC_MESSAGES
+    topic = f"{scratch_dir}/topic"
+    # first file: copy published at second 30; second file (a later micro-batch): copy published at second 10
+    spark.createDataFrame([_message(0, 0, 30, "e1", "LATE_COPY"), _message(0, 1, 31, "e2", "CLICK")],
+                          TOPIC_MESSAGES).coalesce(1).write.parquet(f"{topic}/publish=000000")
+    spark.createDataFrame([_message(1, 0, 10, "e1", "EARLY_COPY")],
+                          TOPIC_MESSAGES).coalesce(1).write.parquet(f"{topic}/publish=000001")
+    path = stateful.dedup_clicks(spark, topic, max_files_per_trigger=1)
+    rows = {r.event_id: r.event_name for r in stateful.dedup_table(spark, path).collect()}
+    assert rows == {"e1": "EARLY_COPY", "e2": "CLICK"}
+
+
+def test_stream_hourly_counts_equal_batch(spark, small):
+    from shoplake.functions.clicks import decode_clicks
+    from shoplake.functions.times import hour_start
+    streamed = stateful.click_stream_hourly_counts(spark, small)
+    d = decode_clicks(feeds.click_messages(spark, small)).where("event_time is not null and event_name is not null")
+    batch = d.groupBy(hour_start(F.col("event_time")).alias("hour"), "event_name").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("event_id").alias("distinct_events"),
+        F.count_distinct("session_id").alias("sessions"))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
