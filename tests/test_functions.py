@@ -162,3 +162,14 @@ def test_decode_and_malformed(spark):
     bad = sorted((r.partition, r.offset) for r in malformed(msgs).collect())
     assert bad == [(0, 1), (0, 2), (1, 0)]
     assert msgs.select(is_json_object(F.col("value").cast("string"))).count() == 5
+
+
+def test_encoder_reproduces_topic_messages(spark, data_dir):
+    from shoplake.sources import feeds
+    msgs = feeds.click_messages(spark, f"{data_dir}/sf0.01").withColumn("orig", F.col("value").cast("string"))
+    full = msgs.where(~F.col("orig").contains("widget_slot") & F.col("orig").contains('"promo_code"')
+                      & F.col("orig").contains('"promo_amount"'))
+    decoded = decode_clicks(full, keep=["orig", "partition", "offset"])
+    again = encode_clicks(decoded.drop("orig", "partition", "offset")).select("value")
+    assert decoded.count() > 0
+    assert again.exceptAll(decoded.select(F.col("orig").alias("value"))).count() == 0
