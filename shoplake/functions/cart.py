@@ -34,29 +34,27 @@ def item_count(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
-def units(items: Column) -> Column:
-    """Sum of non-null quantities, 64-bit (0 for a null cart)."""
-    return F.aggregate(F.coalesce(items, F.array()).cast(_ITEMS), F.lit(0).cast("bigint"),
-                       lambda acc, it: acc + F.coalesce(it["quantity"].cast("bigint"), F.lit(0).cast("bigint")))
+def _long(c: Column) -> Column:
+    return c.cast("bigint")
 
 
 def _valued(it: Column) -> Column:
     return it["quantity"].isNotNull() & it["item_price"].isNotNull()
 
 
-def items_value(items: Column) -> Column:
-    """Sum of quantity x item_price over items with both present, 64-bit (0 when none)."""
-    return F.aggregate(F.coalesce(items, F.array()).cast(_ITEMS), F.lit(0).cast("bigint"),
-                       lambda acc, it: acc + F.when(_valued(it), it["quantity"].cast("bigint")
-                                                    * it["item_price"].cast("bigint")).otherwise(F.lit(0).cast("bigint")))
-
-
-def has_valued_item(items: Column) -> Column:
-    """True when at least one item has both quantity and price."""
-    return F.coalesce(F.exists(items, _valued), F.lit(False))
+def units(items: Column) -> Column:
+    """Sum of non-null quantities, 64-bit; null when no item has a quantity (as a SQL sum)."""
+    return F.when(F.exists(items, lambda it: it["quantity"].isNotNull()),
+                  F.aggregate(items, _long(F.lit(0)),
+                              lambda acc, it: acc + F.coalesce(_long(it["quantity"]), _long(F.lit(0)))))
 
 
-_ITEMS = "array<struct<product_id:int,quantity:int,item_price:int>>"
+def items_value(items: Column) -> Column:
+    """Sum of quantity x item_price over items with both present, 64-bit; null when there is none."""
+    return F.when(F.exists(items, _valued),
+                  F.aggregate(items, _long(F.lit(0)),
+                              lambda acc, it: acc + F.when(_valued(it), _long(it["quantity"]) * _long(it["item_price"]))
+                              .otherwise(_long(F.lit(0)))))
 
 
 def explode_cart(df: DataFrame, items_col: str = "items", keep_position: bool = False) -> DataFrame:

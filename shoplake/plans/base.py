@@ -19,35 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.config import PAID_STATUS
+from shoplake.functions.cart import item_count, items_value, units
 from shoplake.functions.clicks import flatten_clicks
 from shoplake.functions.times import month_start
 from shoplake.plans.ingest import bookings_with_items, clean_products
 from shoplake.sources import feeds
 
 
-def _units_or_null(items):
-    return F.when(F.exists(items, lambda it: it["quantity"].isNotNull()),
-                  F.aggregate(items, F.lit(0).cast("bigint"),
-                              lambda acc, it: acc + F.coalesce(it["quantity"].cast("bigint"), F.lit(0).cast("bigint"))))
-
-
-def _value_or_null(items):
-    valued = lambda it: it["quantity"].isNotNull() & it["item_price"].isNotNull()
-    return F.when(F.exists(items, valued),
-                  F.aggregate(items, F.lit(0).cast("bigint"),
-                              lambda acc, it: acc + F.when(valued(it), it["quantity"].cast("bigint")
-                                                           * it["item_price"].cast("bigint"))
-                              .otherwise(F.lit(0).cast("bigint"))))
-
-
 def bookings(feed: DataFrame) -> DataFrame:
     """Distinct booking rows with local times, ``items`` and item statistics."""
     b = bookings_with_items(feed.distinct())
     return b.withColumns({
         "paid": F.coalesce(F.col("payment_status") == PAID_STATUS, F.lit(False)),
-        "n_items": F.coalesce(F.array_size("items"), F.lit(0)),
-        "units": _units_or_null(F.col("items")),
-        "items_value": _value_or_null(F.col("items")),
+        "n_items": item_count(F.col("items")),
+        "units": units(F.col("items")),
+        "items_value": items_value(F.col("items")),
         "local_date": F.to_date("created_at"),
         "month": month_start(F.col("created_at")),
     })
