@@ -173,3 +173,17 @@ def test_encoder_reproduces_topic_messages(spark, data_dir):
     again = encode_clicks(decoded.drop("orig", "partition", "offset")).select("value")
     assert decoded.count() > 0
     assert again.exceptAll(decoded.select(F.col("orig").alias("value"))).count() == 0
+
+
+def test_times_do_not_depend_on_session_zone(spark):
+    df = spark.createDataFrame([("2022-03-01T18:30:05.987654Z",), ("2022-03-01T18:30:05",), ("2022-03-01 18:30:05+02:00",)],
+                               "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(df.select(to_local_time(F.col("s")), wire_time_text(to_local_time(F.col("s")))).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
