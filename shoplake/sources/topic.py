@@ -7,7 +7,7 @@ publish, which the file source can also read as a stream; offsets then
 count up per partition in the order of the published rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.config import CLICK_TOPIC
@@ -39,9 +39,10 @@ def publish(values: DataFrame, location: str, bootstrap: str = None, topic: str
     """Publish one unkeyed message per row of ``values`` (a string ``value`` column).
 
     With a broker the Kafka sink writes the messages. Offline, the messages go
-    to a new file set in ``location`` with hash-spread partitions, offsets
-    numbered after the topic's current end per partition, and the publish
-    time as timestamp.
+    to a new file set in ``location``: like one producer per partition, each
+    Spark task writes one topic partition, and a message's offset is its
+    position in the task after the partition's current end. No sort and no
+    window is needed, so a partition's messages never meet in one place.
     """
     if bootstrap:
         (values.select(F.col("value").cast("binary").alias("value")).write.format("kafka")
@@ -49,16 +50,16 @@ def publish(values: DataFrame, location: str, bootstrap: str = None, topic: str
         return
     spark = values.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64("value", F.monotonically_increasing_id()), F.lit(n)).cast("int")
-    staged = values.select(F.col("value").cast("binary").alias("value"), part.alias("partition"),
-                           F.monotonically_increasing_id().alias("_seq"))
     batch = len([d for d in list_dirs(spark, location) if d.startswith("publish=")])
     start = _end_offsets(spark, location)
-    # offsets count up per partition; the window's partitions are the topic's partitions
-    seq = F.row_number().over(Window.partitionBy("partition").orderBy("_seq")) - 1
-    out = staged.withColumn("offset", seq).join(F.broadcast(start), "partition", "left").select(
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    spread = values.select(F.col("value").cast("binary").alias("value")).repartition(n)
+    staged = spread.select("value", part.alias("partition"), position.alias("position"))
+    # one row per topic partition: a bounded broadcast side
+    out = staged.join(F.broadcast(start), "partition", "left").select(
         F.lit(topic).alias("topic"), "partition",
-        (F.coalesce("next_offset", F.lit(0).cast("bigint")) + F.col("offset")).cast("bigint").alias("offset"),
+        (F.coalesce("next_offset", F.lit(0).cast("bigint")) + F.col("position")).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
         F.lit(None).cast("binary").alias("key"), "value")
     out.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/publish={batch:06d}")
