@@ -1,8 +1,10 @@
 """Click ingestion with Structured Streaming: topic -> decode -> typed click table.
 
-One streaming read of the topic feeds two exactly-once file sinks: the click
-table (well-formed messages, decoded by column name) and a quarantine of
-messages that are not a single JSON object, with their partition and offset.
+Two streaming queries over the topic feed two exactly-once file sinks: the
+click table (well-formed messages, decoded by column name) and a quarantine
+of messages that are not a single JSON object, with their partition and
+offset. Each sink's commit log makes its output exactly-once, which a single
+query writing two outputs could not give without deleting a failed attempt.
 Progress lives only in the checkpoints, so the sinks and their checkpoints
 are always reset together:
 
@@ -40,7 +42,7 @@ def _version(warehouse: Warehouse, name: str, mode: str) -> str:
     return f"{base}/{new_version_name()}"
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, trigger: str, name: str):
+def _start(df: DataFrame, path: str, checkpoint: str, trigger: str):
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint) \
         .outputMode("append")
     if trigger == "availableNow":
@@ -82,8 +84,8 @@ def ingest_clicks(spark: SparkSession, topic_location: str, warehouse: Warehouse
     clicks = decode_clicks(msgs)
     bad = malformed(msgs)
     queries = [
-        _start(clicks, f"{version}/data", f"{version}/_checkpoints/data", trigger, "clicks"),
-        _start(bad, f"{version}/quarantine", f"{version}/_checkpoints/quarantine", trigger, "quarantine"),
+        _start(clicks, f"{version}/data", f"{version}/_checkpoints/data", trigger),
+        _start(bad, f"{version}/quarantine", f"{version}/_checkpoints/quarantine", trigger),
     ]
     wait_until_drained(queries, trigger)
     wh.ensure_layers()
