@@ -20,7 +20,7 @@ from shoplake.functions.names import normalize_headers
 from shoplake.functions.product import brand_of, null_text_tokens, year_of
 from shoplake.functions.times import to_local_time
 from shoplake.operators.integrity import has_rows, key_violations
-from shoplake.schemas import TRANSACTION_COLUMNS
+from shoplake.schemas import BRONZE, TRANSACTION_COLUMNS
 from shoplake.sources import feeds
 from shoplake.sources.warehouse import Warehouse
 
@@ -90,6 +90,13 @@ def product_violations(rows: DataFrame) -> DataFrame:
     return key_violations(rows, "id", "product")
 
 
+def product_type_violations(feed: DataFrame) -> DataFrame:
+    """Catalogue ids that do not fit the 32-bit id column."""
+    bad = feed.where(F.col("id").isNotNull() & F.col("id").try_cast("int").isNull())
+    return bad.select(F.lit("product_feed").alias("table_name"), F.col("id").cast("string").alias("row_key"),
+                      F.lit("id").alias("column_name"), F.col("id").cast("string").alias("raw_value"))
+
+
 def customer_violations(feed: DataFrame) -> DataFrame:
     """Type and key violations of a shopper export: table_name, row_key, column_name, raw_value."""
     raw = null_text_tokens(feed, SHOPPER_NULL_TOKENS)
@@ -110,16 +117,18 @@ def customer_violations(feed: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """What a load did: the rows it writes (or would write), its violations and whether it wrote."""
+    """What a load did: the rows it writes (or would write), its violation reports and whether it wrote."""
 
     rows: DataFrame
-    violations: DataFrame
+    violations: list
     written: bool
 
 
-def _load(warehouse: Warehouse, rows: DataFrame, violations: DataFrame, table: str,
+def _load(warehouse: Warehouse, rows: DataFrame, violations: list, table: str,
           mode: str = "full", check: bool = True) -> LoadResult:
-    if check and has_rows(violations):
+    warehouse.ensure_layers()
+    warehouse.create_if_absent("bronze", table, BRONZE[table])
+    if check and any(has_rows(v) for v in violations):
         log.warning("bronze.%s not written: the batch has key or type violations", table)
         return LoadResult(rows, violations, False)
     if mode == "full":
@@ -133,14 +142,15 @@ def _load(warehouse: Warehouse, rows: DataFrame, violations: DataFrame, table: s
 
 def load_products(spark: SparkSession, raw_dir: str, warehouse: Warehouse = None, check: bool = True) -> LoadResult:
     wh = warehouse or Warehouse(spark)
-    rows = clean_products(feeds.product_feed(spark, raw_dir))
-    return _load(wh, rows, product_violations(rows), "product", check=check)
+    feed = feeds.product_feed(spark, raw_dir)
+    rows = clean_products(feed)
+    return _load(wh, rows, [product_violations(rows), product_type_violations(feed)], "product", check=check)
 
 
 def load_customers(spark: SparkSession, raw_dir: str, warehouse: Warehouse = None, check: bool = True) -> LoadResult:
     wh = warehouse or Warehouse(spark)
     feed = feeds.shopper_feed(spark, raw_dir)
-    return _load(wh, clean_customers(feed), customer_violations(feed), "customer", check=check)
+    return _load(wh, clean_customers(feed), [customer_violations(feed)], "customer", check=check)
 
 
 def transaction_time_violations(feed: DataFrame) -> DataFrame:
@@ -158,7 +168,7 @@ def load_transactions(spark: SparkSession, raw_dir: str, warehouse: Warehouse =
     """Bronze cart lines. Unparsable times are reported and stored as null; the lines are written."""
     wh = warehouse or Warehouse(spark)
     feed = feeds.booking_feed(spark, raw_dir)
-    return _load(wh, booking_lines(feed), transaction_time_violations(feed), "transaction", mode=mode, check=False)
+    return _load(wh, booking_lines(feed), [transaction_time_violations(feed)], "transaction", mode=mode, check=False)
 
 
 # -- jobs: (spark, raw export folder) -> DataFrame ---------------------------
