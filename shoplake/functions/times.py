@@ -41,7 +41,11 @@ def to_local_time(text: Column, keep_fraction: bool = True, zone: str = LOCAL_ZO
     so the session time zone never takes part; the instant then goes through
     epoch microseconds to a UTC wall clock and on to ``zone``.
     """
-    zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(F.trim(text), F.lit("Z")))
+    # once the ISO pattern matched, a zone shows as a final Z or a sign 5 or 6 characters from the end
+    t = F.btrim(text, F.lit(" \t\n\r\f\u000b"))
+    has_zone = (F.substring(t, -1, 1) == "Z") | F.substring(t, -6, 1).isin("+", "-") | \
+        F.substring(t, -5, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     instant = F.when(text.rlike(_ISO), zoned.try_cast("timestamp"))
     micros = F.unix_micros(instant)
     if not keep_fraction:
