@@ -69,3 +69,13 @@ def test_failure_model_auc(spark, data_dir):
     assert scored.where((F.col("p_failed") < 0) | (F.col("p_failed") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_failed", labelCol="label").evaluate(scored)
     assert auc >= 0.6
+
+
+def test_customer_segments_cover_every_buyer(spark, data_dir):
+    d = f"{data_dir}/sf0.01"
+    seg = models.customer_segments(spark, d, k=4)
+    buyers = base.paid_bookings(feeds.booking_feed(spark, d)).where(
+        "customer_id is not null and created_at is not null").select("customer_id").distinct()
+    assert seg.count() == buyers.count() == seg.select("customer_id").distinct().count()
+    assert seg.where("segment < 0 or segment >= 4").count() == 0
+    assert seg.select("segment").distinct().count() > 1
