@@ -500,3 +500,73 @@ REFERENCE_SQL.update({
     "unreferenced_shipments": UNREFERENCED_SHIPMENTS,
     "orphan_lines": ORPHAN_LINES,
 })
+
+# -- clicks, totals, scores and types ---------------------------------------------
+
+CLICK_FLAT = f"""flat AS (
+  SELECT session_id, event_name, {_local('event_time', False)} AS event_time, event_id, traffic_source,
+         {_meta_number('product_id')} AS product_id, {_meta_number('quantity')} AS quantity,
+         {_meta_number('item_price')} AS item_price, {_meta_text('payment_status')} AS payment_status,
+         {_meta_text('search_keywords')} AS search_keywords, {_meta_text('promo_code')} AS promo_code,
+         {_meta_number('promo_amount')} AS promo_amount
+  FROM click_log)"""
+
+CLICK_FLATTEN = f"""WITH {CLICK_FLAT}
+SELECT * FROM flat"""
+
+CLICK_FIRST_N = f"""WITH {CLICK_FLAT}
+SELECT * FROM flat ORDER BY event_time ASC NULLS LAST, event_id ASC NULLS LAST LIMIT 100"""
+
+BOOKING_TOTAL_MISMATCH = f"""WITH {BOOKINGS},
+e AS (SELECT booking_id, CAST(TRY_CAST(total_amount AS INTEGER) AS BIGINT) AS total_amount,
+             items_value - coalesce(TRY_CAST(promo_amount AS INTEGER), 0) + TRY_CAST(shipment_fee AS INTEGER) AS expected
+      FROM stats
+      WHERE n_items > 0 AND list_bool_and(list_transform(items, lambda x: {_Q} IS NOT NULL AND {_P} IS NOT NULL)))
+SELECT booking_id, total_amount, CAST(expected AS BIGINT) AS expected, CAST(total_amount - expected AS BIGINT) AS diff
+FROM e WHERE total_amount <> expected"""
+
+CUSTOMER_RFM = f"""WITH {BOOKINGS},
+r AS (SELECT customer_id, datediff('day', max(CAST(created_local AS DATE)), DATE '2025-01-01') AS recency_days,
+             count(DISTINCT booking_id) AS frequency, CAST(sum(items_value) AS BIGINT) AS monetary
+      FROM stats WHERE paid AND customer_id IS NOT NULL AND created_local IS NOT NULL GROUP BY 1)
+SELECT customer_id, CAST(recency_days AS INTEGER) AS recency_days, frequency, monetary,
+       CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id ASC) AS INTEGER) AS r_score,
+       CAST(ntile(5) OVER (ORDER BY frequency ASC, customer_id ASC) AS INTEGER) AS f_score,
+       CAST(ntile(5) OVER (ORDER BY monetary ASC NULLS FIRST, customer_id ASC) AS INTEGER) AS m_score
+FROM r"""
+
+_UUID_RE = ("'[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+            "|[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}'")
+
+
+def _shopper_violation(col: str, bad: str) -> str:
+    v = _tok(col, _SHOPPER_TOKENS)
+    return (f"SELECT 'shopper_feed' AS table_name, CAST(customer_id AS VARCHAR) AS row_key, '{col}' AS column_name, "
+            f"{v} AS raw_value FROM shopper_feed WHERE {v} IS NOT NULL AND {bad.replace('V', v)}")
+
+
+def _booking_violation(col: str, bad: str, raw: str = None) -> str:
+    raw = raw or col
+    return (f"SELECT 'booking_feed', booking_id, '{col}', CAST({raw} AS VARCHAR) FROM booking_feed "
+            f"WHERE {col} IS NOT NULL AND {bad}")
+
+
+TYPE_VIOLATIONS = "\nUNION ALL\n".join([
+    _shopper_violation("gender", "length(V) <> 1"),
+    _shopper_violation("birthdate", f"{_date('V')} IS NULL"),
+    _shopper_violation("first_join_date", f"{_date('V')} IS NULL"),
+    _booking_violation("created_at", f"{_local('created_at', True)} IS NULL"),
+    _booking_violation("shipment_date_limit", f"{_local('shipment_date_limit', True)} IS NULL"),
+    _booking_violation("booking_id", f"NOT regexp_full_match(booking_id, {_UUID_RE})"),
+    _booking_violation("session_id", f"NOT regexp_full_match(session_id, {_UUID_RE})"),
+    *[_booking_violation(c, f"{c} NOT BETWEEN -2147483648 AND 2147483647")
+      for c in ("promo_amount", "shipment_fee", "total_amount")],
+])
+
+REFERENCE_SQL.update({
+    "click_flatten": CLICK_FLATTEN,
+    "click_first_n": CLICK_FIRST_N,
+    "booking_total_mismatch": BOOKING_TOTAL_MISMATCH,
+    "customer_rfm": CUSTOMER_RFM,
+    "type_violations": TYPE_VIOLATIONS,
+})
