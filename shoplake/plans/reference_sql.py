@@ -570,3 +570,20 @@ REFERENCE_SQL.update({
     "customer_rfm": CUSTOMER_RFM,
     "type_violations": TYPE_VIOLATIONS,
 })
+
+BOOKING_CLICK_RECONCILIATION = f"""WITH {BOOKINGS}, {CLICK_META},
+b AS (SELECT session_id, min(month) AS b_month, bool_or(paid) AS b_paid FROM stats GROUP BY 1),
+c AS (SELECT session_id, min(t) AS c_first, bool_or(coalesce(payment_status = 'Success', false)) AS c_paid
+      FROM cm WHERE event_name = 'BOOKING' GROUP BY 1),
+j AS (SELECT coalesce(b.b_month, CAST(date_trunc('month', c.c_first) AS DATE)) AS month, b.b_paid, c.c_paid
+      FROM b FULL OUTER JOIN c ON b.session_id = c.session_id)
+SELECT month,
+       count(*) FILTER (WHERE b_paid IS NOT NULL) AS booking_sessions,
+       count(*) FILTER (WHERE c_paid IS NOT NULL) AS event_sessions,
+       count(*) FILTER (WHERE b_paid IS NOT NULL AND c_paid IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE b_paid IS NOT NULL AND c_paid IS NOT NULL AND b_paid <> c_paid) AS paid_mismatch,
+       count(*) FILTER (WHERE b_paid IS NOT NULL AND c_paid IS NULL) AS unmatched_bookings,
+       count(*) FILTER (WHERE c_paid IS NOT NULL AND b_paid IS NULL) AS unmatched_events
+FROM j GROUP BY 1"""
+
+REFERENCE_SQL["booking_click_reconciliation"] = BOOKING_CLICK_RECONCILIATION
