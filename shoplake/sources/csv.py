@@ -78,7 +78,11 @@ def read_staged(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     loc = latest_version(spark, path.rstrip("/"))
     if loc is None:
         raise LookupError(f"no staged batch under {path}")
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(loc)
+    # Staged files are gzip (never split), so multi-line parsing costs nothing and keeps
+    # newlines inside quoted values. Nulls were written as unquoted empty fields; a
+    # null token that never occurs keeps a quoted "" as the empty string.
+    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("multiLine", "true")
+           .option("nullValue", "\u0000").csv(loc))
     missing = [n for n in names if n not in raw.columns]
     if missing:
         raise ValueError(f"staged batch at {path} lacks columns {missing}")

@@ -134,3 +134,12 @@ def test_stream_hourly_counts_equal_batch(spark, small):
         F.count(F.lit(1)).alias("events"), F.count_distinct("event_id").alias("distinct_events"),
         F.count_distinct("session_id").alias("sessions"))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_staging_keeps_odd_text(spark, scratch_dir):
+    # made-up rows for the test: empty text, null, quotes, a newline, edge whitespace
+    rows = [("a", ""), ("b", None), ("c", ' x "q", y '), ("d", "line\nbreak"), ("e", "\ttab\t")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    path = refresh.stage(df, scratch_dir, "t", "2024-01-01T00:00:00", "2024-01-02T00:00:00", "incremental")
+    back = refresh.read_stage(spark, path, "k string, v string")
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
