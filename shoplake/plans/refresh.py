@@ -53,18 +53,24 @@ def incremental_rows(incoming: DataFrame, stored: DataFrame, table: str, strateg
 
 
 def load_incremental(warehouse: Warehouse, incoming: DataFrame, table: str, strategy: str = None,
-                     check_keys: bool = True) -> DataFrame:
+                     check_keys: bool = True, keep_increment: bool = True) -> DataFrame:
     """Append the new rows of ``incoming`` to bronze ``table``; return the rows appended.
 
     Keys of stored plus new rows are checked first for products and customers;
-    with a violation nothing is written. The new rows are staged to a table
-    version of their own before the append, so the append never reads the
-    table it writes.
+    with a violation nothing is written. With ``keep_increment`` the new rows
+    are first written as a table version of their own, so they can be
+    returned and reread after the append; without it (and without a key
+    check) they are appended straight from the selecting plan, which is safe
+    because a plan lists its input files before the append commits new ones.
+    Then None is returned.
     """
     if not warehouse.exists("bronze", table):
         warehouse.replace(incoming.limit(0), "bronze", table)
     stored = warehouse.read("bronze", table)
     new = incremental_rows(incoming, stored, table, strategy)
+    if not keep_increment and not (check_keys and table in ("product", "customer")):
+        warehouse.append(new, "bronze", table)
+        return None
     staged_loc = warehouse.replace(new, "bronze", f"_{table}_increment")
     new = warehouse.spark.read.parquet(staged_loc)
     if check_keys and table in ("product", "customer"):
