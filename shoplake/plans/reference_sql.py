@@ -587,3 +587,16 @@ SELECT month,
 FROM j GROUP BY 1"""
 
 REFERENCE_SQL["booking_click_reconciliation"] = BOOKING_CLICK_RECONCILIATION
+
+METADATA_KEY_CENSUS = r"""WITH m AS (
+  SELECT event_name, event_metadata AS meta FROM click_log
+  WHERE regexp_full_match(event_metadata, '(?s)\s*\{.*\}\s*')),
+keys AS (SELECT event_name, unnest(regexp_extract_all(meta, '[{,]\s*''([A-Za-z_][A-Za-z0-9_]*)'': ', 1)) AS meta_key,
+                meta FROM m)
+SELECT event_name, meta_key, count(*) AS rows,
+       count(*) FILTER (WHERE regexp_matches(meta, '''' || meta_key || ''': None\b')) AS null_values,
+       meta_key IN ('product_id', 'quantity', 'item_price', 'payment_status', 'search_keywords', 'promo_code',
+                    'promo_amount') AS known
+FROM keys GROUP BY event_name, meta_key"""
+
+REFERENCE_SQL["metadata_key_census"] = METADATA_KEY_CENSUS
