@@ -75,8 +75,28 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-_SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-           "base_failed boolean, kept boolean, ratio double")
+_COLUMNS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
+            "base_failed": "boolean", "kept": "boolean", "ratio": "double"}
+
+
+def measure(column: pa.Array, bands=WHOLE_BANDS) -> Iterator[tuple]:
+    """The values of ``_COLUMNS`` for every text of a string column."""
+    compressor = zstandard.ZstdCompressor(level=LEVEL)
+    for _, data, offsets in text_blocks(column):
+        words = Words(data, offsets)
+        windows = words.shingles(WINDOW)
+        chars = np.concatenate([[0], np.cumsum(NOT_SPACE[data] & ((data & 0xC0) != 0x80))])[offsets]
+        symbols = np.concatenate([[0], np.cumsum(_SYMBOLS[data])])[offsets]
+        whole = data.tobytes()
+        for i in range(len(offsets) - 1):
+            first, last = int(words.bounds[i]), int(words.bounds[i + 1])
+            n = last - first
+            own = whole[offsets[i]:offsets[i + 1]]
+            repeats = repeated_words(windows[first:last - WINDOW + 1]) if n > WINDOW else 0
+            failed = n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n
+            fits, ratio = in_bands(own, compressor, bands)
+            yield (n, int(chars[i + 1] - chars[i]), int(symbols[i + 1] - symbols[i]), repeated_lines(own), repeats,
+                   failed, fits and not failed, ratio)
 
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", bands=WHOLE_BANDS) -> DataFrame:
@@ -90,27 +110,20 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", band
     key_type = docs.schema[key].dataType.simpleString()
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=LEVEL)
         for batch in batches:
-            rows = []
-            for _, data, offsets in text_blocks(batch.column(1)):
-                words = Words(data, offsets)
-                windows = words.shingles(WINDOW)
-                chars = np.concatenate([[0], np.cumsum(NOT_SPACE[data] & ((data & 0xC0) != 0x80))])[offsets]
-                symbols = np.concatenate([[0], np.cumsum(_SYMBOLS[data])])[offsets]
-                whole = data.tobytes()
-                for i in range(len(offsets) - 1):
-                    first, last = int(words.bounds[i]), int(words.bounds[i + 1])
-                    n = last - first
-                    own = whole[offsets[i]:offsets[i + 1]]
-                    repeats = repeated_words(windows[first:last - WINDOW + 1]) if n > WINDOW else 0
-                    failed = n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n
-                    fits, ratio = in_bands(own, compressor, bands)
-                    rows.append((n, int(chars[i + 1] - chars[i]), int(symbols[i + 1] - symbols[i]),
-                                 repeated_lines(own), repeats, failed, fits and not failed, ratio))
+            rows = list(measure(batch.column(1), bands))
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))],
-                                                 names=[key, "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                                        "n_repeat_words", "base_failed", "kept", "ratio"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], names=[key, *_COLUMNS])
 
-    return docs.select(key, text).mapInArrow(judge, f"`{key}` {key_type}, {_SCHEMA}")
+    return docs.select(key, text).mapInArrow(judge, f"`{key}` {key_type}, " + ", ".join(map(" ".join, _COLUMNS.items())))
+
+
+def keep_good(docs: DataFrame, text: str = "text", bands=WHOLE_BANDS) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    at, kept = docs.columns.index(text), list(_COLUMNS).index("kept")
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([row[kept] for row in measure(batch.column(at), bands)], pa.bool_()))
+
+    return docs.mapInArrow(select, docs.schema)

@@ -5,8 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (byte_bpe, compression_rules, edits, packing, page_text, repeated_passages, toxicity,
-                          url_filter)
+from shoplake.llm import (byte_bpe, class_model, compression_rules, edits, packing, page_text, repeated_passages,
+                          similar_texts, toxicity, url_filter)
 from shoplake.llm.url_filter import Rule
 
 URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -73,3 +73,15 @@ def passages_cut(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeated_passages.cut_repeats(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the group of near copies they belong to."""
+    return similar_texts.group_similar(_table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of all documents; a fifth of the ids teaches nothing and serves to measure."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce(fold(5) != 1, F.lit(True)).alias("learn"))
+    return class_model.score_texts(docs).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

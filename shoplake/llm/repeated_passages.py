@@ -29,6 +29,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType)
 
 from shoplake.llm.storage import written
 from shoplake.llm.words import mix, span_hashes, text_blocks
@@ -104,7 +105,7 @@ def _group_rows(keys: pa.Array, home: np.ndarray, parent: np.ndarray, base: np.n
 def _group_texts(length: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0), 1 << 22):
+            for _, data, offsets in text_blocks(batch.column(0), 1 << 20):
                 raw, n = data.tobytes(), len(offsets) - 1
                 keys = pa.array([_text_key(raw[a:b]) for a, b in zip(offsets.tolist(), offsets[1:].tolist())], pa.binary())
                 none = np.zeros(n, dtype=np.int64)
@@ -192,15 +193,21 @@ def repeated_starts(docs: DataFrame, text: str = "text", length: int = LENGTH) -
     return whole.unionByName(wholes).unionByName(edge)
 
 
-def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id``, ``kept`` (the bytes left), ``n_bytes`` of the input and ``spans`` removed, for every row.
+def cut_repeats(docs: DataFrame, length: int = LENGTH, columns: tuple[str, ...] = ("doc_id",),
+                as_text: bool = False) -> DataFrame:
+    """``columns``, ``kept`` (the bytes left), ``n_bytes`` of the input and ``spans`` removed, for every row.
+
+    With ``as_text``, ``kept`` is a string: characters that were cut in two are left out.
 
     Every byte covered by a string of ``length`` bytes that also starts anywhere
     else goes, the first copy included. Null and short texts have nothing to
     remove. Equal texts, with equal ids or not, are copies of one another.
     """
     spans = repeated_starts(docs, "text", length).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packed, "row long, key binary, packed binary")
+    rows = docs.select(F.struct(*columns).alias("row"), "text")
+    row_type = rows.schema["row"].dataType
+    packed = rows.mapInArrow(_packed, StructType([StructField("row", row_type), StructField("key", BinaryType()),
+                                                  StructField("packed", BinaryType())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
@@ -217,9 +224,15 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows.append((b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), len(text),
                              [{"start": a, "end": b} for a, b in removed]))
             kept, sizes, spans = zip(*rows) if rows else ((), (), ())
+            if as_text:
+                kept = [k.decode(errors="ignore") for k in kept]
             span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()),
-                                              pa.array(spans, pa.list_(span))], names=["doc_id", "kept", "n_bytes", "spans"])
-
-    return packed.join(spans, "key", "left").select("row", "packed", "starts").mapInArrow(
-        cut, "doc_id long, kept binary, n_bytes long, spans array<struct<start: int, end: int>>")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.string() if as_text else pa.binary()),
+                                              pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(span))],
+                                             names=["row", "kept", "n_bytes", "spans"])
+
+    span_type = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
+    schema = StructType([StructField("row", row_type), StructField("kept", StringType() if as_text else BinaryType()),
+                         StructField("n_bytes", LongType()), StructField("spans", span_type)])
+    return packed.join(spans, "key", "left").select("row", "packed", "starts").mapInArrow(cut, schema).select(
+        "row.*", "kept", "n_bytes", "spans")

@@ -106,22 +106,41 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, max_positive: int
                min(max(float(prior), 1e-4), 0.9999))
 
 
+def _scorer(model: tuple[np.ndarray, float]):
+    weights, intercept = model
+    used = np.flatnonzero(weights)
+    values = weights[used]
+
+    def scores(column: pa.Array) -> np.ndarray:
+        dense = np.zeros(1 << BITS, dtype=np.float32)
+        dense[used] = values
+        sums = np.array([dense[t].sum(dtype=np.float64) for t in term_sets(column)]) + intercept
+        return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+
+    return scores
+
+
 def score_texts(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: more likely toxic) of every row.
 
     Only the text counts. Null and empty texts get the score of a text without terms.
     """
-    weights, intercept = model
-    used = np.flatnonzero(weights)
-    values = weights[used]
-    key_type = docs.schema["doc_id"].dataType.simpleString()
+    scores, key_type = _scorer(model), docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dense = np.zeros(1 << BITS, dtype=np.float32)
-        dense[used] = values
         for batch in batches:
-            sums = np.array([dense[t].sum(dtype=np.float64) for t in term_sets(batch.column(1))]) + intercept
-            scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(batch.column(1)), pa.float64())],
+                                             names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key_type}, score double")
+
+
+def drop_toxic(docs: DataFrame, model: tuple[np.ndarray, float], toxic_from: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``toxic_from``, with all their columns."""
+    scores, at = _scorer(model), docs.columns.index("text")
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch.column(at)) < toxic_from))
+
+    return docs.mapInArrow(select, docs.schema)
