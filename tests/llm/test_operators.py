@@ -1,0 +1,177 @@
+"""Corpus operators on small rows, against plain versions of the same definitions."""
+
+import collections
+import hashlib
+import os
+import random
+import re
+import zlib
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from shoplake.llm import (byte_bpe, class_model, compression_rules, edits, packing, page_text, repeated_passages,
+                          similar_texts, toxicity, url_filter)
+
+random.seed(5)
+LETTERS = [random.choice("abcdefg") + random.choice("aeiou") + random.choice("klmn é") for _ in range(300)]
+PROSE = [" ".join(random.choice(LETTERS) for _ in range(n)) for n in (60, 200, 40, 90)]
+#: Made up for the test: nulls, blanks, copies, near copies and shared passages.
+TEXTS = [*PROSE, None, "", " \n ", "one", "Two words", PROSE[0], PROSE[1][:500] + " changed " + PROSE[1][500:],
+         PROSE[1][:300] + PROSE[3][50:], "tab\tand  gaps\r\nend ", "x y 　z 12½ don't", "ha " * 60]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    path = f"{spark.conf.get('spark.sql.warehouse.dir')}/llm-docs"
+    rows = [(i, t, "en", f"s{i % 3}" if i % 5 else None) for i, t in enumerate(TEXTS)] + [(None, PROSE[2], None, "s1"), (3, PROSE[3], "en", "s0")]
+    # an extra column named like one that operators make
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("key", F.lit("k"))
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+@pytest.fixture(scope="module")
+def vocabularies():
+    return os.environ["TOKENIZER_DIR"]
+
+
+def words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def test_quality_counts(docs):
+    rows = {r.doc_id: r for r in compression_rules.judge_quality(docs.where("doc_id != 3")).collect()}
+    for i, text in enumerate(TEXTS):
+        if i != 3:
+            own = words(text)
+            windows = [tuple(re.findall(r"[^\x20\x09-\x0D]+", text)[j:j + 8]) for j in range(len(own) - 7)]
+            seen = collections.Counter(windows)
+            covered = {j + k for j, w in enumerate(windows) if seen[w] > 1 for k in range(8)}
+            assert (rows[i].n_words, rows[i].n_repeat_words) == (len(own), len(covered))
+            assert rows[i].base_failed == (len(own) < 20 or 100 * len(covered) > 30 * len(own))
+    assert rows[0].kept and not rows[14].kept and not rows[4].kept
+
+
+def test_similar_texts_match_all_pairs(docs):
+    def shingles(text):
+        own = words(text)
+        return {tuple(own[i:i + 5]) for i in range(len(own) - 4)} if len(own) >= 5 else {tuple(own)} - {()}
+
+    rows = [(r.doc_id, shingles(r.text)) for r in docs.collect()]
+    group = list(range(len(rows)))
+    for i, (_, a) in enumerate(rows):
+        for j, (_, b) in enumerate(rows[:i]):
+            if a and b and 100 * len(a & b) >= 75 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    want = collections.Counter()
+    for i, (key, own) in enumerate(rows):
+        ids = [k for (k, _), g in zip(rows, group) if g == group[i] and k is not None]
+        want[key, len(own), (min(ids) if ids else None) if own else key] += 1
+    assert collections.Counter(map(tuple, similar_texts.group_similar(docs).collect())) == want
+
+
+def test_repeated_passages_match_all_windows(docs):
+    length = 60
+    texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
+    seen = collections.Counter(t[i:i + length] for _, t in texts for i in range(len(t) - length + 1))
+    want = collections.Counter()
+    for key, text in texts:
+        cut = {i + k for i in range(len(text) - length + 1) if seen[text[i:i + length]] > 1 for k in range(length)}
+        want[key, bytes(b for i, b in enumerate(text) if i not in cut)] += 1
+    got = repeated_passages.cut_repeats(docs, length).collect()
+    assert collections.Counter((r.doc_id, bytes(r.kept)) for r in got) == want
+
+
+def test_byte_bpe_equals_library_and_round_trips(docs, vocabularies):
+    import tiktoken
+
+    path = os.path.join(vocabularies, "byte_bpe_multi_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    got = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, path), path).collect()
+    want = collections.Counter((r.doc_id, tuple(library.encode_ordinary(r.text or "")), (r.text or "").encode()) for r in docs.collect())
+    assert collections.Counter((r.doc_id, tuple(np.frombuffer(r.ids, np.uint32).tolist()), bytes(r.decoded)) for r in got) == want
+
+
+def test_packing_places_every_token_once(docs, vocabularies):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(vocabularies, "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    rows = packing.pack(docs.where("doc_id != 3"), path, sequence=256, quantum=32).collect()
+    for i, text in enumerate(TEXTS):
+        if i != 3:
+            ids, at = library.encode(text or "", add_special_tokens=False).ids + [2], 0
+            for piece in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start):
+                part = np.array(ids[at:at + piece.length], dtype="<u4").tobytes()
+                assert (piece.start, piece.ids_crc32, piece.doc_tokens) == (at, zlib.crc32(part), len(ids))
+                at += piece.length
+            assert at == len(ids)
+    for sequence in {r.sequence_id for r in rows}:
+        at = 0
+        for piece in sorted((r for r in rows if r.sequence_id == sequence), key=lambda r: r.offset):
+            assert piece.offset == at
+            at += piece.length
+        assert at <= 256
+
+
+def test_edits_use_the_next_text(docs):
+    rows = {r.doc_id: r for r in edits.compare_with_edits(docs.where("doc_id != 3")).collect()}
+    keys = [i for i in range(len(TEXTS)) if i != 3]
+    for i, following in zip(keys, keys[1:]):
+        own, other = TEXTS[i] or "", TEXTS[following] or ""
+        cut = len(own) // 4
+        edited = own[:len(own) - cut] + other[:cut]
+        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+    assert rows[0].fingerprint == rows[9].fingerprint and rows[1].near_edited > rows[1].near_next
+
+
+def test_language_model_beats_unigrams_on_held_out_text(spark, scratch_dir):
+    # made up for the test: two word lists that never mix
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{random.randrange(40)}" for _ in range(80)), i % 5 != 1) for i in range(200)] + [(999, None, True)]
+    spark.createDataFrame(rows, "doc_id long, text string, learn boolean").write.parquet(f"{scratch_dir}/docs")
+    scored = class_model.score_texts(spark.read.parquet(f"{scratch_dir}/docs")).collect()
+    held = [r for r in scored if not r.learn]
+    assert len(scored) == 201 and all(r.n_tokens == 81 for r in held)
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_toxicity_is_learned_from_positives(spark):
+    # made up for the test: "vile" and "rotten" stand for abuse
+    rows = [(i, PROSE[i * 7 % 4][i % 37:] + (" vile rotten" if i % 5 == 0 else "")) for i in range(400)]
+    docs = spark.createDataFrame([*rows, (None, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(0, 200)] + [(None, 1), (201, None)], "doc_id long, toxic int")
+    model = toxicity.learn(docs, labels, F.lit(True))
+    scores = toxicity.score_texts(docs, model).collect()
+    assert len(scores) == 401
+    assert all((r.score >= 0.3) == (r.doc_id % 5 == 0) for r in scores if r.doc_id is not None)
+
+
+def test_urls_follow_the_longest_rule(spark):
+    rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "shop.com", "/en/")]
+    urls = ["http://A.Shop.com/en/1?x=/", "http://shop.com/de", "http://xshop.com/en/", "http://shop.net/en/", "shop.com/en/", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = [r.rule for r in url_filter.judge_urls(pages, rules).orderBy("page_id").collect()]
+    assert got == ["shop.com/en/", "com/", "com/", None, None, None]
+
+
+def test_equal_digests_are_confirmed_by_their_strings(scratch_dir):
+    url_filter.SortedDigestArray.write(["a", "b"], f"{scratch_dir}/keys", digest=lambda b: 7)
+    stored = url_filter.SortedDigestArray(f"{scratch_dir}/keys")
+    assert stored.contains([b"a", b"b", b"c"], digest=lambda b: 7).tolist() == [True, True, False]
+
+
+def test_page_text_leaves_layout_out(spark):
+    page = ("<html><head><title>t</title></head><body><nav><ul><li>Home<li>News</ul></nav><div class=ad>Buy now {0}</div>"
+            "<article><h1>Head &amp; line {0}</h1><p>{1}<br>more</article><footer>&copy; us</footer></body></html>")
+    rows = [(i, f"http://h.test/{i}", page.format(i, PROSE[i % 4])) for i in range(8)] + [(8, None, None)]
+    got = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[8] == "" and got[5] == f"Head & line 5\n{' '.join(PROSE[1].split())} more"
+
+
+@pytest.mark.parametrize("run", [similar_texts.group_similar, repeated_passages.cut_repeats, compression_rules.judge_quality,
+                                 edits.compare_with_edits])
+def test_empty_tables(docs, run):
+    assert run(docs.where("doc_id < 0")).count() == 0
