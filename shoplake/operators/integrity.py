@@ -31,6 +31,18 @@ def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
     )
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row for every non-null key: the smallest by its columns in order, so reruns choose alike."""
+    smallest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*df.columns)).alias("_row"))
+    return smallest.select("_row.*")
+
+
+def surplus_rows(df: DataFrame, kept: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` that ``kept`` leaves out, each with its ``reason``."""
+    reason = F.when(F.col(key).isNull(), "null key").otherwise("repeated key")
+    return df.exceptAll(kept).withColumn("reason", reason)
+
+
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Child rows whose non-null ``child_key`` has no parent row."""
     keys = parent.select(F.col(parent_key).alias(child_key)).where(F.col(child_key).isNotNull()).distinct()

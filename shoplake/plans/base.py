@@ -40,7 +40,8 @@ def bookings(feed: DataFrame) -> DataFrame:
 
 
 def paid_bookings(feed: DataFrame) -> DataFrame:
-    return bookings(feed).where("paid")
+    """Distinct bookings with a successful payment; the status filter reaches the scan."""
+    return bookings(feed.where(F.col("payment_status") == PAID_STATUS))
 
 
 def paid_items(feed: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ A refresh loads each bronze table in its own mode and then rebuilds silver:
   not stored yet (``new_keys``, the default) or the UUID high-water mark
   (``high_water_mark``, the classic daily-load rule; it drops most random UUIDs).
 
-Before anything is written the proposed bronze state is validated: product
-and customer keys must stay unique and non-null. Parents are written before
-the bookings that refer to them, then silver is rebuilt in full.
+Exports repeat keys and leave some out. Products and customers load one row for
+every non-null key; the rows left out are stored with their reason in
+``bronze._<table>_surplus``. Parents are written before the bookings that refer
+to them, then silver is rebuilt in full.
 """
 
 import logging
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.conform import conform, conformance_violations
 from shoplake.operators.incremental import select_new
-from shoplake.operators.integrity import has_rows, key_violations
+from shoplake.operators.integrity import one_per_key, surplus_rows
 from shoplake.plans import ingest, star
 from shoplake.schemas import BRONZE_TRANSACTION
 from shoplake.sources import feeds
@@ -52,15 +53,23 @@ def incremental_rows(incoming: DataFrame, stored: DataFrame, table: str, strateg
     return select_new(incoming, stored, KEYS[table], strategy)
 
 
+def keyed_rows(warehouse: Warehouse, rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with one row per key for products and customers; what is left out is stored."""
+    if table == "transaction":  # a booking has a row for every cart line
+        return rows
+    kept = one_per_key(rows, KEYS[table])
+    surplus = surplus_rows(rows, kept, KEYS[table])
+    warehouse.replace(surplus, "bronze", f"_{table}_surplus")
+    return kept
+
+
 def load_incremental(warehouse: Warehouse, incoming: DataFrame, table: str, strategy: str = None,
-                     check_keys: bool = True, keep_increment: bool = True) -> DataFrame:
-    """Append the new rows of ``incoming`` to bronze ``table``; return the rows appended.
-
-    Keys of stored plus new rows are checked first for products and customers;
-    with a violation nothing is written. With ``keep_increment`` the new rows
-    are first written as a table version of their own, so they can be
-    returned and reread after the append; without it (and without a key
-    check) they are appended straight from the selecting plan, which is safe
+                     keep_increment: bool = True) -> DataFrame:
+    """Append the new rows of ``incoming`` to bronze ``table``; return all new rows, repeats included.
+
+    With ``keep_increment`` the new rows are first written as a table version
+    of their own, so they can be returned and reread after the append; without
+    it they are appended straight from the selecting plan, which is safe
     because a plan lists its input files before the append commits new ones.
     Then None is returned.
     """
@@ -68,44 +77,32 @@ def load_incremental(warehouse: Warehouse, incoming: DataFrame, table: str, stra
         warehouse.replace(incoming.limit(0), "bronze", table)
     stored = warehouse.read("bronze", table)
     new = incremental_rows(incoming, stored, table, strategy)
-    if not keep_increment and not (check_keys and table in ("product", "customer")):
-        warehouse.append(new, "bronze", table)
+    if not keep_increment:
+        warehouse.append(keyed_rows(warehouse, new, table), "bronze", table)
         return None
     staged_loc = warehouse.replace(new, "bronze", f"_{table}_increment")
     new = warehouse.spark.read.parquet(staged_loc)
-    if check_keys and table in ("product", "customer"):
-        proposed = stored.select(KEYS[table]).unionByName(new.select(KEYS[table]))
-        if has_rows(key_violations(proposed, KEYS[table], table)):
-            log.warning("bronze.%s not appended: stored plus new rows break the key", table)
-            return new
-    warehouse.append(new, "bronze", table)
+    warehouse.append(keyed_rows(warehouse, new, table), "bronze", table)
     return new
 
 
 def refresh(spark: SparkSession, raw_dir: str, modes: dict = None, warehouse: Warehouse = None,
-            check_keys: bool = True, transaction_strategy: str = "new_keys") -> DataFrame:
+            transaction_strategy: str = "new_keys") -> DataFrame:
     """Load product, customer and transaction in their modes ('full' by default), then rebuild silver.
 
     Returns the rebuilt fact table.
     """
     wh = warehouse or Warehouse(spark)
     modes = {"product": "full", "customer": "full", "transaction": "full", **(modes or {})}
+    for table, mode in modes.items():
+        if mode not in ("full", "incremental"):
+            raise ValueError(f"mode of {table} must be 'full' or 'incremental', not {mode!r}")
     for table in ("product", "customer", "transaction"):
         rows = incoming_rows(spark, raw_dir, table)
-        mode = modes[table]
-        if mode == "full":
-            violations = key_violations(rows.select(KEYS[table]), KEYS[table], table) \
-                if check_keys and table != "transaction" else None
-            if violations is not None and has_rows(violations):
-                log.warning("bronze.%s kept as it was: the export breaks the key", table)
-                if not wh.exists("bronze", table):
-                    wh.replace(rows.limit(0), "bronze", table)
-                continue
-            wh.replace(rows, "bronze", table)
-        elif mode == "incremental":
-            load_incremental(wh, rows, table, transaction_strategy if table == "transaction" else None, check_keys)
+        if modes[table] == "full":
+            wh.replace(keyed_rows(wh, rows, table), "bronze", table)
         else:
-            raise ValueError(f"mode must be 'full' or 'incremental', not {mode!r}")
+            load_incremental(wh, rows, table, transaction_strategy if table == "transaction" else None)
     return star.build_star(wh)
 
 
@@ -190,6 +187,6 @@ FROM revenue r FULL OUTER JOIN visits v ON r.month = v.month
 def warehouse_sql(spark: SparkSession, raw_dir: str, query: str = MONTHLY_ORDERS_AND_SESSIONS_SQL) -> DataFrame:
     """Refresh bronze and silver from the exports, ingest the click topic, then run an analyst's SQL."""
     wh = Warehouse(spark)
-    refresh(spark, raw_dir, check_keys=False, warehouse=wh)
+    refresh(spark, raw_dir, warehouse=wh)
     ingest_clicks(spark, f"{raw_dir.rstrip('/')}/click_messages.parquet", wh)
     return run_sql(spark, query, wh)

@@ -39,7 +39,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def new_version_name() -> str:
     """A version folder name that sorts by creation time."""
-    return f"v={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    now = time.time_ns()  # one reading, so names of different seconds never mix
+    second = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000_000))
+    return f"v={second}{now % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_version(spark: SparkSession, base: str, markers=("_SUCCESS", "_spark_metadata")):

@@ -56,7 +56,8 @@ def wait_until_drained(queries, trigger: str, idle_seconds: float = 10.0, poll_s
     """Block until every query has processed its input.
 
     ``availableNow`` queries stop by themselves. Processing-time queries are
-    stopped once no new input arrived for ``idle_seconds``.
+    stopped once no new input arrived for ``idle_seconds``; a batch that is still
+    running is never idle time, however long it takes.
     """
     if trigger == "availableNow":
         for q in queries:
@@ -69,7 +70,7 @@ def wait_until_drained(queries, trigger: str, idle_seconds: float = 10.0, poll_s
             if q.exception() is not None:
                 raise q.exception()
             progress = q.lastProgress
-            if progress and progress.get("numInputRows", 0) > 0:
+            if q.status["isTriggerActive"] or progress is None or progress["numInputRows"] > 0:
                 idle_since = time.monotonic()
     for q in queries:
         q.stop()

@@ -74,3 +74,23 @@ def test_incremental_refresh_appends_new_keys_once(spark, scratch_dir):
     ids = sorted(r.booking_id[-1] for r in wh.read("bronze", "transaction").collect())
     assert ids == ["1", "1", "2", "3", "3"]
     assert wh.read("silver", "fact_transaction").count() == 5
+
+
+def test_refresh_keeps_one_row_of_every_key(spark, scratch_dir):
+    # made up for the test: a repeated product with another season, and one without an id
+    odd = [(*PRODUCTS[0][:6], "Winter", *PRODUCTS[0][7:]), (None, *PRODUCTS[0][1:])]
+    _write_exports(spark, f"{scratch_dir}/odd", products=PRODUCTS + odd, shoppers=SHOPPERS + [SHOPPERS[0]])
+    keys = {p[0] for p in PRODUCTS if p[0] is not None}
+    for mode in ("full", "incremental"):
+        wh = Warehouse(spark, f"{scratch_dir}/{mode}")
+        modes = dict.fromkeys(("product", "customer", "transaction"), mode)
+        refresh.refresh(spark, f"{scratch_dir}/odd", modes, warehouse=wh)
+        stored = [r.id for r in wh.read("bronze", "product").collect()]
+        assert sorted(stored) == sorted(keys)
+        assert wh.read("silver", "dim_product").count() == len(keys)
+        assert wh.read("silver", "dim_customer").count() == len(SHOPPERS)
+        again = refresh.refresh(spark, f"{scratch_dir}/odd", dict.fromkeys(modes, "incremental"), warehouse=wh)
+        assert wh.read("bronze", "product").count() == len(keys) and again.count() == 3
+    wh = Warehouse(spark, f"{scratch_dir}/reasons")
+    refresh.refresh(spark, f"{scratch_dir}/odd", warehouse=wh)
+    assert sorted(r.reason for r in wh.read("bronze", "_product_surplus").collect()) == ["null key", "repeated key"]
