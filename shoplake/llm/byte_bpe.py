@@ -29,7 +29,7 @@ from shoplake.llm.words import gather, span_hashes, text_blocks, word_spans
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space outside ASCII, as UTF-8.
 _WIDE_SPACE = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 _CHUNK = "chunk binary, shard int, keys binary, sizes binary, packed binary"
 
 

@@ -29,7 +29,7 @@ ITEMS = HEAD + ENDINGS + 1
 END = ITEMS - 1
 CLASSES = 32
 _CHUNK = "chunk binary, shard int, learn binary, keys binary, sizes binary, packed binary"
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 21
 
 
 def _pack(values: np.ndarray) -> bytes:
