@@ -18,11 +18,10 @@ to them, then silver is rebuilt in full.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.operators.conform import conform, conformance_violations
 from shoplake.operators.incremental import select_new
-from shoplake.operators.integrity import one_per_key, surplus_rows
+from shoplake.operators.integrity import has_rows, one_per_key, surplus_rows
 from shoplake.plans import ingest, star
 from shoplake.schemas import BRONZE_TRANSACTION
 from shoplake.sources import feeds
