@@ -8,8 +8,8 @@ of its host and a prefix of its path: those are hashed and probed with one
 vectorised binary search per batch, and a hit counts only if the stored string is equal.
 """
 
-import hashlib
 import tempfile
+import uuid
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -97,7 +97,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: s
         raise ValueError(f"{len(rules)} rules; at most {max_rules} fit one file")
     # the verdict is stored with the rule's string, so one probe finds both
     entries = [f"{r.text}\n{r.verdict}" for r in rules]
-    name = "url-rules-" + hashlib.sha256("\0".join(sorted(entries)).encode()).hexdigest()[:24]
+    name = f"url-rules-{uuid.uuid4().hex}"  # a session ships each file name once
     local = Path(tempfile.mkdtemp(prefix="rules-")) / name
     SortedDigestArray.write(entries, str(local))
     pages.sparkSession.sparkContext.addFile(str(local))

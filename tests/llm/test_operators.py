@@ -152,8 +152,9 @@ def test_urls_follow_the_longest_rule(spark):
     rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "shop.com", "/en/")]
     urls = ["http://A.Shop.com/en/1?x=/", "http://shop.com/de", "http://xshop.com/en/", "http://shop.net/en/", "shop.com/en/", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    got = [r.rule for r in url_filter.judge_urls(pages, rules).orderBy("page_id").collect()]
-    assert got == ["shop.com/en/", "com/", "com/", None, None, None]
+    for _ in range(2):  # a session may use the same rules again
+        got = [r.rule for r in url_filter.judge_urls(pages, rules).orderBy("page_id").collect()]
+        assert got == ["shop.com/en/", "com/", "com/", None, None, None]
 
 
 def test_equal_digests_are_confirmed_by_their_strings(scratch_dir):
