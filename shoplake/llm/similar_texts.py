@@ -72,15 +72,16 @@ def _first_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _prefix_ranges(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """(set, size, range, token) of as many ranges as a set's prefix may reach into."""
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
-                for s in Words(data, offsets, lower=True).shingle_sets(SHINGLE):
-                    ranges = (s // np.uint64(_RANGE)).astype(np.int32)
-                    last = ranges[min(may_lack(len(s), percent), len(s) - 1)]
-                    taken = int(np.searchsorted(ranges, last, side="right"))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(taken, _set_id(s))), pa.array(np.full(taken, len(s))), pa.array(ranges[:taken]),
-                         pa.array(s[:taken].view(np.int64))], names=["set_id", "n", "range", "token"])
+            for set_id, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                s = _tokens(packed, unpacker)
+                ranges = (s // np.uint64(_RANGE)).astype(np.int32)
+                last = ranges[min(may_lack(len(s), percent), len(s) - 1)]
+                taken = int(np.searchsorted(ranges, last, side="right"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(taken, set_id)), pa.array(np.full(taken, len(s))), pa.array(ranges[:taken]),
+                     pa.array(s[:taken].view(np.int64))], names=["set_id", "n", "range", "token"])
     return run
 
 
@@ -146,14 +147,15 @@ def _compare_blocks(percent: int):
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text in compressed form, with the id of its set."""
     packer = zstandard.ZstdCompressor(level=3)
     for batch in batches:
         for first, data, offsets in text_blocks(batch.column(0)):
             ids = [_set_id(s) for s in Words(data, offsets, lower=True).shingle_sets(SHINGLE)]
             texts = batch.column(0).slice(first, len(ids)).to_pylist()
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.string()),
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()),
                                               pa.array([packer.compress(t.encode()) for t in texts], pa.binary())],
-                                             names=["set_id", "text", "packed"])
+                                             names=["set_id", "packed"])
 
 
 def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -198,9 +200,9 @@ def _labelled(docs: DataFrame, percent: int, partners: int) -> DataFrame:
     left = (sets.where("n_shingles > 0").join(lone, "set_id", "left").where(F.coalesce("lone", F.lit(0)) <= most)
             .select(F.coalesce("doc_id", F.lit(_LOWEST)).alias("id")).distinct())
     texts = written(rows.withColumn("id", F.coalesce("doc_id", F.lit(_LOWEST))).join(left, "id", "left_semi").select("text")
-                    .mapInArrow(_packed, "set_id long, text string, packed binary").dropDuplicates(["set_id"]))
+                    .mapInArrow(_packed, "set_id long, packed binary").dropDuplicates(["set_id"]))
 
-    tokens = written(texts.select("text").mapInArrow(_prefix_ranges(percent), "set_id long, n long, range int, token long"))
+    tokens = written(texts.select("set_id", "packed").mapInArrow(_prefix_ranges(percent), "set_id long, n long, range int, token long"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts"))
     rare_first = Window.partitionBy("set_id").orderBy("range", "texts", "token")
     prefix = written(tokens.join(counts, "token").withColumn("place", F.row_number().over(rare_first))
