@@ -89,9 +89,12 @@ def encode_clicks(flat: DataFrame) -> DataFrame:
 
 
 def is_json_object(value_text: Column) -> Column:
-    """True when the text is one whole JSON object (not truncated, not another JSON type)."""
+    """True when the text is one whole JSON object (not truncated, not another JSON type, nothing after it).
+
+    The JSON reader stops at the end of the first value. Inside brackets, text after it breaks the array or adds to it.
+    """
     return F.coalesce(
-        value_text.rlike(r"(?s)^\s*\{.*\}\s*$") & F.json_object_keys(value_text).isNotNull(),
+        value_text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.json_array_length(F.concat(F.lit("["), value_text, F.lit("]"))) == 1),
         F.lit(False),
     )
 

@@ -28,7 +28,7 @@ from shoplake.sources import feeds
 
 def bookings(feed: DataFrame) -> DataFrame:
     """Distinct booking rows with local times, ``items`` and item statistics."""
-    b = bookings_with_items(feed.distinct())
+    b = bookings_with_items(feed.distinct(), amounts="bigint")
     return b.withColumns({
         "paid": F.coalesce(F.col("payment_status") == PAID_STATUS, F.lit(False)),
         "n_items": item_count(F.col("items")),

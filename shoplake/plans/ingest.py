@@ -62,18 +62,21 @@ def localize_booking_times(df: DataFrame) -> DataFrame:
     })
 
 
-def bookings_with_items(feed: DataFrame) -> DataFrame:
-    """One row per booking row: typed booking columns, local times and the parsed cart ``items``."""
+def bookings_with_items(feed: DataFrame, amounts: str = "int") -> DataFrame:
+    """One row per booking row: typed booking columns, local times and the parsed cart ``items``.
+
+    ``amounts`` is the type of the money columns; one that does not fit is null.
+    """
     df = localize_booking_times(normalize_headers(feed))
     return df.select(
         "created_at",
         F.col("customer_id").cast("bigint").alias("customer_id"),
         "booking_id", "session_id", "payment_method", "payment_status",
-        F.col("promo_amount").try_cast("int").alias("promo_amount"),
+        F.col("promo_amount").try_cast(amounts).alias("promo_amount"),
         "promo_code",
-        F.col("shipment_fee").try_cast("int").alias("shipment_fee"),
+        F.col("shipment_fee").try_cast(amounts).alias("shipment_fee"),
         "shipment_date_limit", "shipment_location_lat", "shipment_location_long",
-        F.col("total_amount").try_cast("int").alias("total_amount"),
+        F.col("total_amount").try_cast(amounts).alias("total_amount"),
         parse_cart(F.col("product_metadata")).alias("items"),
     )
 

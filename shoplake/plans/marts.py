@@ -7,8 +7,8 @@ aggregation, so a very active customer or a crawler session is combined on
 the map side before any shuffle; a distinct count shuffles on (group, value)
 first, so a hot group is spread too. Per-group rankings use window functions
 with a rank limit, which Spark turns into a partial top-k before the exchange.
-Product and customer lookups are broadcast only after their row count is
-checked against a bound; beyond it Spark shuffles both sides.
+Product and customer lookups carry no join hint: adaptive execution broadcasts
+them only when their measured size allows it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

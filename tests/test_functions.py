@@ -116,6 +116,7 @@ CLICKS = [
     ("s3", "HOMEPAGE", "2024-01-01T03:00:00Z", "e5", "WEB", None),
     ("s3", "SEARCH", "2024-01-01T04:00:00Z", "e6", "WEB", "{'search_keywords': 'café เสื้อ \"q\" \\\\ it\\'s'}"),
     ("s3", "ADD_TO_CART", "2024-01-01T05:00:00Z", "e7", "WEB", "{'product_id': 3, 'quantity': 2.5, 'item_price': 'x'}"),
+    ("s4", "SEARCH", "2024-01-01T06:00:00Z", "e8", "WEB", r"{'search_keywords': 'red\xa0\xe9 \\xa0', 'promo_amount': None}"),
 ]
 CLICK_SCHEMA = "session_id string, event_name string, event_time string, event_id string, traffic_source string, event_metadata string"
 
@@ -129,6 +130,7 @@ def test_flatten_clicks(spark):
     assert flat["e4"].product_id is None and flat["e4"].event_time is None
     assert flat["e5"].product_id is None
     assert flat["e6"].search_keywords == "café เสื้อ \"q\" \\ it's"
+    assert flat["e8"].search_keywords == "red\u00a0\u00e9 \\xa0"
     assert flat["e7"].product_id == 3 and flat["e7"].quantity is None and flat["e7"].item_price is None
     assert flat["e1"].event_time == datetime(2024, 1, 1, 7, 0, 0, 123456)
 
@@ -152,6 +154,9 @@ def test_decode_and_malformed(spark):
         (0, 2, '[1, 2]'),
         (1, 0, '"text"'),
         (1, 1, '{"event_id": "only"}'),
+        (1, 2, '{"event_id": "a"} {"event_id": "b"}'),
+        (1, 3, '{"event_id": "a"}, {"event_id": "b"}'),
+        (1, 4, '{"event_id": "a"} junk}'),
     ], "partition int, offset bigint, v string").select(
         "partition", "offset", F.current_timestamp().alias("timestamp"), F.col("v").cast("binary").alias("value"))
     rows = {(r.partition, r.offset): r for r in decode_clicks(msgs, keep=["partition", "offset"]).collect()}
@@ -160,8 +165,8 @@ def test_decode_and_malformed(spark):
     assert r.quantity == 12 and r.product_id is None
     assert r.event_time == datetime(2024, 11, 1, 7, 8, 16, 225163)
     bad = sorted((r.partition, r.offset) for r in malformed(msgs).collect())
-    assert bad == [(0, 1), (0, 2), (1, 0)]
-    assert msgs.select(is_json_object(F.col("value").cast("string"))).count() == 5
+    assert bad == [(0, 1), (0, 2), (1, 0), (1, 2), (1, 3), (1, 4)]
+    assert msgs.select(is_json_object(F.col("value").cast("string"))).count() == 8
 
 
 def test_encoder_reproduces_topic_messages(spark, data_dir):
