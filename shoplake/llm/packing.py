@@ -104,8 +104,8 @@ def pack(docs: DataFrame, tokenizer_path: str, shares: dict[str, float] | None =
         target = F.coalesce(F.create_map(*[F.lit(x) for kv in shares.items() for x in kv])[F.col("source")], F.lit(0.0))
         totals = totals.withColumn("share", target.cast("double"))
     else:
-        everything = totals.agg(F.sum("tokens").alias("all"))
-        totals = totals.crossJoin(F.broadcast(everything)).withColumn("share", F.col("tokens") / F.col("all"))
+        everything = totals.agg(F.sum("tokens")).first()[0] or 1  # one number
+        totals = totals.withColumn("share", F.col("tokens") / everything)
     # credit after round r is r * share * sequence; quantum q leaves once it covers q + 1 quanta
     credit = F.greatest(F.col("share"), F.lit(1e-12)) * sequence
     full = pieces.groupBy("source", "quantum").agg(F.sum("length").alias("size"))
