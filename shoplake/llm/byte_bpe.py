@@ -161,7 +161,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: st
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, sizes, ids = None, {}, {}
         for batch in batches:
-            for own, shard, keys, size, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            for i in range(batch.num_rows):  # row by row, as a batch may hold many chunks
+                own, shard, keys, size, packed = (c[i].as_py() for c in batch.columns)
                 if own != name:
                     name, sizes, ids = own, {}, {}
                 if shard < shards:
@@ -178,7 +179,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: st
                 nulls, values = _unpack(keys, np.int64).reshape(2, -1)
                 rows = pa.RecordBatch.from_arrays([pa.array(values, pa.int64(), mask=nulls > 0), pa.array(found, pa.binary())],
                                                   names=[key, "ids"])
-                yield from (rows.slice(i, 500) for i in range(0, len(found), 500))
+                yield from (rows.slice(first, 500) for first in range(0, len(found), 500))
 
     rows = docs.select(F.col(key).cast("long").alias("key"), text)
     words = rows.mapInArrow(send_words, _CHUNK).repartition(shards, "shard").mapInArrow(encode_words, _CHUNK)

@@ -83,7 +83,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = N
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """64-bit hash of the bytes of every span, ASCII letters lower-cased if asked."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.multiply(_BYTE_VALUE[_LOWER[data] if lower else data], powers(_BASE, len(data)), out=sums[1:])
+    np.take(_BYTE_VALUE, _LOWER[data] if lower else data, out=sums[1:], mode="clip")  # in place: texts are long
+    sums[1:] *= powers(_BASE, len(data))
     np.cumsum(sums, out=sums)
     raw = (sums[end] - sums[start]) * powers(_BASE_INVERSE, len(data) + 1)[start]
     return mix(raw + (end - start).astype(np.uint64))
