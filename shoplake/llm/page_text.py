@@ -6,8 +6,12 @@ collects the child sequences (presentation) and the text blocks (content) it
 had on the host's pages. A node matters when both vary: content importance is
 the number of words a page finds there, each weighted by how few pages of the
 host hold the same block, and presentation importance is the entropy of the
-node's child sequences. Branches far below the host's most important one are
-cut from every page; what is left is the page's text.
+node's child sequences. Both are averages over the pages that have the node, so
+a layout used by few pages counts like any other.
+
+Each page is then judged by the branches it has itself: those far below its
+most important one are cut, unless they stand inside the article (a list, a
+figure) and neither repeat on other pages nor are named like an aside.
 """
 
 import html
@@ -89,7 +93,6 @@ def _style_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             blocks, styles = read_page(page)
-            rows.append((host, "", "page", 0, 0))
             rows.extend((host, b, "text", xxhash.xxh64_intdigest(t) - 2**63, n)
                         for b, t, n in {(b, t, t.count(" ") + 1) for b, t in blocks})
             rows.extend((host, b, "style", xxhash.xxh64_intdigest(s) - 2**63, 0) for b, s in styles.items())
@@ -98,33 +101,66 @@ def _style_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()))], names=["host", "branch", "kind", "item", "words"])
 
 
-def style_tree(pages: DataFrame, host: Column, page: Column, least: float = 0.15) -> DataFrame:
-    """Importance of every branch of every host's style tree, and whether pages keep it.
+def style_tree(pages: DataFrame, host: Column, page: Column) -> DataFrame:
+    """Every branch of every host's style tree, with what decides whether a page keeps it.
 
-    A branch also counts what lies below it, so a heading beside the article's
-    container stays. It is kept from ``least`` times the host's largest value on.
+    ``own`` is the importance of the branch's own text, ``importance`` that of
+    all below it too, so a heading beside the article's container stays;
+    ``share`` is ``own`` spread over all pages of the host. ``varied``: the pages
+    that have the branch mostly hold different text there. ``aside``: named like a menu or an advert.
     """
     seen = (pages.select(host.alias("host"), page.alias("page"))
             .mapInArrow(_style_rows, "host string, branch string, kind string, item long, words long")
             .groupBy("host", "branch", "kind", "item").agg(F.count(F.lit(1)).alias("n"), F.max("words").alias("words")))
     seen = written(seen)
-    n_pages = seen.where("kind = 'page'").select("host", F.col("n").alias("pages"))
-    bits = F.log2((F.col("pages") + 1) / F.col("n")) / F.log2(F.col("pages") + 1)
-    own = (seen.where("kind != 'page'").join(n_pages, "host").groupBy("host", "branch").agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "text", F.col("n") * F.col("words") * bits / F.col("pages"))),
-                   F.lit(0.0)).alias("content"),
-        F.sum(F.when(F.col("kind") == "style", F.col("n") / F.col("pages") * bits)).alias("presentation")))
-    prior = F.when(F.col("branch").rlike(ASIDE_NAMES.pattern.replace("(^", "(?i)(^", 1)), 0.02).when(
+    style, text = F.col("kind") == "style", F.col("kind") == "text"
+    # every page has a root
+    site = seen.where(style & (F.col("branch") == "")).groupBy("host").agg(F.sum("n").alias("site_pages"))
+    sums = seen.groupBy("host", "branch").agg(
+        F.sum(F.when(style, F.col("n"))).alias("pages"),
+        F.sum(F.when(style, F.col("n") * F.log2("n"))).alias("same_style"),
+        F.coalesce(F.sum(F.when(text, F.col("n") * F.col("words"))), F.lit(0)).alias("words"),
+        F.coalesce(F.sum(F.when(text, F.col("n") * F.col("words") * F.log2("n"))), F.lit(0.0)).alias("same_words"))
+    # a block or style on n pages weighs 1 - log(n) / log(pages + 1)
+    bits = F.log2(F.col("site_pages") + 1)
+    content = F.col("words") - F.col("same_words") / bits
+    presentation = 1 - F.col("same_style") / bits / F.col("pages")
+    aside = F.col("branch").rlike(ASIDE_NAMES.pattern.replace("(^", "(?i)(^", 1))
+    prior = F.when(aside, 0.02).when(
         F.col("branch").rlike(ARTICLE_NAMES.pattern.replace("(^", "(?i)(^", 1)), 4.0).otherwise(1.0)
-    weighed = own.withColumn("own", F.col("content") * (0.5 + F.coalesce("presentation", F.lit(0.0))) * prior)
+    weighed = sums.join(site, "host").select(
+        "host", "branch", "pages", "site_pages", (content * (0.5 + presentation) * prior).alias("total"),
+        (F.col("same_words") <= 0.5 * F.col("words") * F.log2(F.col("pages") + 1)).alias("varied"), aside.alias("aside"))
     steps = F.split("branch", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/"))
-    whole = (weighed.select("host", F.explode(F.array_distinct(above)).alias("branch"), "own")
-             .groupBy("host", "branch").agg(F.sum("own").alias("importance")))
-    # the root holds everything, so branches are measured against the largest single one
-    largest = weighed.groupBy("host").agg(F.max("own").alias("largest"))
-    return whole.join(largest, "host").select("host", "branch", "importance",
-                                              (F.col("importance") >= least * F.col("largest")).alias("kept"))
+    node = F.when(F.col("above") == F.col("branch"), F.struct("pages", "site_pages", "total", "varied", "aside"))
+    return (weighed.withColumn("above", F.explode(F.array_distinct(above)))
+            .groupBy("host", F.col("above").alias("branch")).agg(F.sum("total").alias("whole"), F.max(node).alias("node"))
+            .select("host", "branch", (F.col("node.total") / F.col("node.pages")).alias("own"),
+                    (F.col("whole") / F.col("node.pages")).alias("importance"),
+                    (F.col("node.total") / F.col("node.site_pages")).alias("share"), "node.varied", "node.aside"))
+
+
+def main_branches(found: set[str], tree: dict[str, dict], least: float) -> set[str]:
+    """Which of the branches ``found`` on a page hold its main text; ``tree`` has the host's branches.
+
+    The measure is the page's own largest branch; on a page of nothing but
+    asides and repeated text, it is the host's.
+    """
+    largest = max((tree[b]["own"] for b in found if tree[b]["varied"] and not tree[b]["aside"]), default=None)
+    limit = least * (max(node["share"] for node in tree.values()) if largest is None else largest)
+
+    def within_article(branch: str) -> bool:
+        steps = branch.split("/")
+        for i in range(len(steps)):
+            above = "/".join(steps[:i])
+            node = tree[above]
+            holds_text = node["own"] >= limit or re.match(r"(article|main)\b", steps[i - 1] if i else "")
+            if holds_text and node["importance"] >= limit and not ASIDE_NAMES.search(branch[len(above):]):
+                return True
+        return False
+
+    return {b for b in found if tree[b]["importance"] >= limit or (tree[b]["varied"] and within_article(b))}
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html",
@@ -138,19 +174,20 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
     key_type = pages.schema[key].dataType.simpleString()
     host = host_and_path(F.col(url))[0]
     html_text = F.coalesce(F.col(page), F.lit(""))
-    tree = written(style_tree(pages, host, html_text, least).where("NOT kept").groupBy("host").agg(
-        F.collect_list("branch").alias("cut")))
+    tree = written(style_tree(pages, host, html_text).groupBy("host").agg(
+        F.collect_list(F.struct("branch", "own", "importance", "share", "varied", "aside")).alias("tree")))
 
     def cut_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for source, cut in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                cut = set(cut or ())
-                texts.append("\n".join(t for b, t in read_page(source)[0] if b not in cut))
+            for source, nodes in zip(batch.column(2).to_pylist(), batch.column(3)):
+                blocks = read_page(source)[0]
+                kept = main_branches({b for b, _ in blocks}, {n["branch"]: n for n in nodes.as_py()}, least) if blocks else ()
+                texts.append("\n".join(t for b, t in blocks if b in kept))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 names=[key, url, "text", "n_chars"])
 
     rows = pages.select(key, url, html_text.alias("_html"), host.alias("host")).join(tree, "host", "left")
-    return (rows.select(key, url, "_html", "cut")
+    return (rows.select(key, url, "_html", "tree")
             .mapInArrow(cut_branches, f"`{key}` {key_type}, `{url}` string, text string, n_chars long"))

@@ -172,6 +172,27 @@ def test_page_text_leaves_layout_out(spark):
     assert got[8] == "" and got[5] == f"Head & line 5\n{' '.join(PROSE[1].split())} more"
 
 
+def test_page_text_keeps_lists_figures_and_rare_layouts(spark):
+    # made up for the test: every tenth page has another layout, some articles hold a list or a figure
+    def prose(i, n):
+        return " ".join(f"w{i}x{j}" for j in range(n))
+
+    rows, want = [], {}
+    for i in range(60):
+        box = "main" if i % 10 == 3 else "div class=story" if i % 10 == 7 else "article"
+        parts = [("h1", f"Head {i}"), ("p", prose(i, 300))]
+        parts += [("ul><li", prose(f"{i}l", 30))] if i % 2 else [("figure><figcaption", prose(f"{i}f", 12))]
+        parts += [("section><p", prose(f"{i}s", 20))] if i % 10 == 4 else []
+        body = "".join(f"<{tag}>{t}</{tag.split('>')[0]}>" for tag, t in parts)
+        rows.append((i, f"http://h.test/{i}", f"<nav><ul><li>Home {i}</ul></nav><{box}>{body}<div>Read our terms</div>"
+                                              f"<div class=share>Share {i}</div></{box.split()[0]}><footer>us {i}</footer>"))
+        want[i] = "\n".join(t for _, t in parts)
+    rows.append((60, "http://h.test/60", "<nav><ul><li>Home</ul></nav><footer>us</footer>"))
+    got = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == want | {60: ""}
+
+
 @pytest.mark.parametrize("run", [similar_texts.group_similar, repeated_passages.cut_repeats, compression_rules.judge_quality,
                                  edits.compare_with_edits])
 def test_empty_tables(docs, run):
