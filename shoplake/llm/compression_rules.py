@@ -25,11 +25,12 @@ class Band(NamedTuple):
     highest: float
 
 
-#: Texts under 128 bytes say too little: any ratio passes.
-WHOLE_BANDS = (Band(0, 0.0, float("inf")), Band(128, 0.33, 1.05), Band(512, 0.36, 0.90), Band(2048, 0.32, 0.80),
-               Band(16384, 0.25, 0.75))
+#: Texts under 128 bytes say too little: any ratio passes. From 960 bytes on, the upper
+#: limits lie between the densest prose (Chinese) and base64; shorter texts of both overlap.
+WHOLE_BANDS = (Band(0, 0.0, float("inf")), Band(128, 0.33, 1.05), Band(512, 0.36, 0.89), Band(720, 0.36, 0.86),
+               Band(960, 0.36, 0.786), Band(1280, 0.36, 0.765), Band(2048, 0.32, 0.74), Band(16384, 0.25, 0.72))
 CHUNK_BYTES = 2048
-CHUNK_BAND = Band(CHUNK_BYTES, 0.25, 0.85)
+CHUNK_BAND = Band(CHUNK_BYTES, 0.25, 0.73)
 #: A text goes when more than this share of its chunks is outside ``CHUNK_BAND``.
 MAX_ODD_CHUNKS = 0.3
 LEVEL = 3

@@ -1,5 +1,6 @@
 """Corpus operators on small rows, against plain versions of the same definitions."""
 
+import base64
 import collections
 import hashlib
 import os
@@ -9,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from shoplake.llm import (byte_bpe, class_model, compression_rules, edits, packing, page_text, repeated_passages,
@@ -20,6 +22,33 @@ PROSE = [" ".join(random.choice(LETTERS) for _ in range(n)) for n in (60, 200, 4
 #: Made up for the test: nulls, blanks, copies, near copies and shared passages.
 TEXTS = [*PROSE, None, "", " \n ", "one", "Two words", PROSE[0], PROSE[1][:500] + " changed " + PROSE[1][500:],
          PROSE[1][:300] + PROSE[3][50:], "tab\tand  gaps\r\nend ", "x y 　z 12½ don't", "ha " * 60]
+#: Made up for the test: plain prose in several scripts.
+PROSE_IN = {
+    "en": "The ferry left the harbour shortly after six, when the lamps along the quay were still burning. Anna stood at the "
+          "rail with a paper cup of coffee and watched the gulls quarrel over a crust of bread. Her brother had promised to "
+          "meet her on the island, but his last letter was three weeks old and said little about the house. It mentioned a "
+          "leaking roof, two goats, and a neighbour who played the accordion every evening until somebody shouted. She "
+          "wondered whether the garden still smelled of thyme, and if the old well had ever been repaired.",
+    "de": "Am frühen Morgen öffnete der Bäcker die Tür zu seinem kleinen Laden und stellte zwei Körbe mit frischen Brötchen "
+          "ins Fenster. Draußen regnete es seit Stunden, und nur ein Junge mit gelben Stiefeln lief über den Marktplatz. Er "
+          "wollte für seine Großmutter ein Roggenbrot kaufen, hatte jedoch das Geld auf dem Küchentisch vergessen. Der alte "
+          "Mann lachte, schrieb den Betrag auf einen Zettel und gab ihm noch ein Stück Kuchen dazu. So begann eine "
+          "Freundschaft, von der später das halbe Dorf erzählte.",
+    "ru": "Поезд остановился на маленькой станции, где никто не выходил уже много лет. Старый смотритель поднял фонарь и "
+          "увидел на платформе девушку с чемоданом и клеткой, в которой спала канарейка. Она спросила, далеко ли до озера, и "
+          "он молча показал на тропинку за водокачкой. Ветер приносил запах сена, дыма и спелых яблок. К вечеру в доме "
+          "лесника снова зажёгся свет, а соседи долго гадали, кто приехал.",
+    "zh": "清晨的雾还没有散去，老渔夫已经把小船推进了河里。他的孙女坐在船头，手里拿着一本旧地图，上面画满了红色的圆圈。"
+          "爷爷说，每个圆圈都代表一个故事：有的地方藏着大鱼，有的地方曾经住过一位会唱歌的木匠。太阳升起来以后，两岸的竹林"
+          "变得很绿，远处传来卖豆腐的声音。他们吃了几块米糕，决定先去看看那座断桥，再顺着水流回家，因为母亲正在准备晚饭。"
+          "后来下起了雨，女孩把地图包在衣服里，笑着问明天还能不能再来。",
+    "ar": "خرج الطبيب من بيته قبل شروق الشمس وحمل معه حقيبة صغيرة وكتابا قديما عن الأعشاب. كان الطريق إلى القرية طويلا ومليئا "
+          "بالحجارة، لكنه أحب رائحة الأرض بعد المطر. التقى قرب النهر براع يبحث عن خروف ضائع، فجلسا معا تحت شجرة تين وشربا "
+          "الشاي وتحدثا عن أسعار القمح وأخبار المدينة. وعندما وصل أخيرا وجد الأطفال يلعبون أمام المدرسة والمرضى ينتظرونه بصبر.",
+    "hi": "गाँव के किनारे एक पुराना पुस्तकालय था जहाँ दोपहर में बहुत कम लोग आते थे। मीरा हर शनिवार वहाँ बैठकर यात्रियों की डायरियाँ पढ़ती "
+          "और अपनी कॉपी में नए शब्द लिखती थी। एक दिन उसे अलमारी के पीछे पीतल की चाबी मिली, जिस पर किसी नदी का नाम खुदा हुआ था। "
+          "चौकीदार ने बताया कि यह नाव घर की चाबी है, जो पिछली बाढ़ के बाद से बंद पड़ा है।",
+}
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +83,22 @@ def test_quality_counts(docs):
     assert rows[0].kept and not rows[14].kept and not rows[4].kept
 
 
+def fits(text):
+    return compression_rules.in_bands(text, zstandard.ZstdCompressor(level=compression_rules.LEVEL))[0]
+
+
+@pytest.mark.parametrize("size", [1000, 1024, 3000, 10000])
+def test_encoded_data_and_noise_are_outside_the_bands(size):
+    assert not fits(base64.encodebytes(random.randbytes(size))[:size])
+    assert not fits(bytes(random.randrange(32, 127) for _ in range(size)))
+
+
+def test_prose_of_several_languages_is_inside_the_bands():
+    texts = [*PROSE_IN.values(), *("\n".join(pair) for pair in zip(PROSE_IN.values(), [*PROSE_IN.values()][1:])),
+             "\n".join(PROSE_IN.values())]
+    assert all(fits(t.encode()) for t in texts)
+
+
 def test_similar_texts_match_all_pairs(docs):
     def shingles(text):
         own = words(text)
