@@ -52,7 +52,9 @@ def in_bands(text: bytes, compressor: zstandard.ZstdCompressor, whole=WHOLE_BAND
     if not band.lowest <= ratio <= band.highest:
         return False, ratio
     size = chunk.from_bytes
-    starts = range(0, len(text) - size + 1, size)
+    starts = list(range(0, len(text) - size + 1, size))
+    if starts and len(text) % size:
+        starts.append(len(text) - size)  # what is left at the end, as a full chunk
     odd = sum(not chunk.lowest <= len(compressor.compress(text[s:s + size])) / size <= chunk.highest for s in starts)
     return odd <= max_odd_chunks * len(starts), ratio
 

@@ -93,6 +93,11 @@ def test_encoded_data_and_noise_are_outside_the_bands(size):
     assert not fits(bytes(random.randrange(32, 127) for _ in range(size)))
 
 
+def test_the_end_of_a_text_is_a_chunk_too():
+    prose = "\n".join(PROSE_IN[k] for k in ("ru", "hi", "en")).encode()[:2048]
+    assert fits(prose) and not fits(prose + base64.encodebytes(random.randbytes(2047))[:2047])
+
+
 def test_prose_of_several_languages_is_inside_the_bands():
     texts = [*PROSE_IN.values(), *("\n".join(pair) for pair in zip(PROSE_IN.values(), [*PROSE_IN.values()][1:])),
              "\n".join(PROSE_IN.values())]
