@@ -2,10 +2,11 @@
 
 A text's probability is the product, over its tokens, of the transition between
 the classes of two neighbours and the emission of the word by its class.
-Frequent words are clustered one by one; all others through their last letters,
-so every word has a class and the clustering works on a table of fixed size.
-Word counts cover the whole corpus: texts are read in chunks, a chunk's
-distinct words are counted together with those of all chunks, and their counts come back to it.
+Clustering starts from a table of fixed size, where frequent words stand for
+themselves and all others for their last letters. Then every word of the corpus
+is exchanged on its own: texts are read in chunks, each chunk sends how often its
+words stand beside each class, and the sums over all chunks decide a word's class,
+which comes back to the chunks with its count. Only the table of class pairs is held in one place.
 
 Words never seen in training are one more class. How often it follows another
 is learned from words seen once, which count half as known and half as unknown.
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from shoplake.llm.storage import written
 from shoplake.llm.words import Words, text_blocks
 
-#: Items that are clustered: frequent words, endings (by hash), and the end of a text.
+#: Items that clustering starts from: frequent words, endings (by hash), and the end of a text.
 HEAD, ENDINGS = 512, 511
 ITEMS = HEAD + ENDINGS + 1
 END = ITEMS - 1
 CLASSES = 32
+#: How often every word may change its class after the start.
+SWEEPS = 2
 _CHUNK = "chunk binary, shard int, learn binary, keys binary, sizes binary, packed binary"
 _CHUNK_BYTES = 1 << 21
 
@@ -129,6 +132,51 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.
     return label
 
 
+def neighbours(place: np.ndarray, bounds: np.ndarray, label: np.ndarray, teaches: np.ndarray,
+               end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each word of a chunk stands before and after each class, and the counts of class pairs.
+
+    The first two arrays are sparse: ``word * 2 * CLASSES + class`` for the class
+    that follows, plus ``CLASSES`` for the class before, ascending, and the counts.
+    """
+    classes, ends = with_ends(label[place].astype(np.int64), bounds, end)
+    before, after = np.concatenate([[end], classes[:-1]]), np.concatenate([classes[1:], [end]])
+    learned = np.repeat(teaches, np.diff(ends))
+    table = np.bincount((before * CLASSES + classes)[learned], minlength=CLASSES * CLASSES)
+    learned[ends[1:] - 1] = False
+    own = place[np.repeat(teaches, np.diff(bounds))] * 2 * CLASSES
+    codes, counts = np.unique(np.concatenate([own + after[learned], own + CLASSES + before[learned]]), return_counts=True)
+    return codes, counts, table
+
+
+def reassigned(codes: np.ndarray, counts: np.ndarray, label: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class that suits every word best while all others stay; ``codes`` and ``counts`` as in ``neighbours``."""
+    def gain(x, n):
+        return (x + n) * np.log(np.maximum(x + n, 1)) - x * np.log(np.maximum(x, 1))
+
+    label, table = label.copy(), table.astype(np.float64)
+    sides = np.concatenate([table.T, table])  # row: a neighbour's code, column: the word's class
+    word, side = np.divmod(codes, 2 * CLASSES)
+    for first in range(0, len(label), 4096):
+        a, b = np.searchsorted(word, [first, first + 4096])
+        if a == b:
+            continue
+        words, starts = np.unique(word[a:b], return_index=True)
+        n, own = counts[a:b, None].astype(np.float64), label[word[a:b], None].astype(np.int64)
+        cells = sides[side[a:b]]
+        np.put_along_axis(cells, own, np.maximum(np.take_along_axis(cells, own, 1) - n, 0), 1)
+        gains = np.add.reduceat(gain(cells, n), starts, axis=0)
+        total = np.add.reduceat(np.where(side[a:b, None] < CLASSES, n, 0), starts, axis=0)
+        own = label[words, None].astype(np.int64)
+        for sums in (table.sum(axis=0), table.sum(axis=1)):
+            rest = np.repeat(sums[None], len(words), axis=0)
+            np.put_along_axis(rest, own, np.maximum(np.take_along_axis(rest, own, 1) - total, 0), 1)
+            gains -= gain(rest, total)
+        better = gains.max(axis=1) > np.take_along_axis(gains, own, 1)[:, 0] + 1e-9
+        label[words[better]] = gains.argmax(axis=1)[better]
+    return label
+
+
 def _summed(parts: DataFrame, size: int) -> np.ndarray:
     """Sum of count arrays of ``size`` that tasks send as (slice, packed) rows."""
     def add(group: pa.Table) -> pa.Table:
@@ -174,21 +222,18 @@ def score_texts(docs: DataFrame, learn: str = "learn", key: str = "doc_id") -> D
                 yield _rows(sent)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Return to each chunk the corpus counts of its words; then the most frequent words and how many there are."""
+        """The most frequent words and how many there are."""
         asked = [row for b in batches for row in zip(*(b.column(n).to_pylist() for n in ("chunk", "shard", "sizes", "packed")))]
         if not asked:
             return
         hashes = [np.frombuffer(p, dtype=np.uint64) for *_, p in asked]
         known, which = np.unique(np.concatenate(hashes), return_inverse=True)
         counts = np.bincount(which, weights=np.concatenate([_unpack(s, np.uint32) for _, _, s, _ in asked])).astype(np.int64)
-        for (name, shard, _, _), own in zip(asked, hashes):
-            yield _rows([(name, shard, None, None, _pack(counts[np.searchsorted(known, own)].astype(np.uint32)), None)])
         top = np.argsort(-counts, kind="stable")[:HEAD]
         yield _rows([(None, int((counts > 0).sum()), None, None, counts[top].tobytes(), known[top].tobytes())])
 
-    answers = written(rows.mapInArrow(send_words, _CHUNK).repartition(shards, "shard").mapInArrow(count_words, _CHUNK))
     # one row of bounded size from each partition
-    tops = answers.where("chunk IS NULL").collect()
+    tops = rows.mapInArrow(send_words, _CHUNK).repartition(shards, "shard").mapInArrow(count_words, _CHUNK).collect()
     types = sum(r.shard for r in tops) + 1
     pool = sorted(((c, h) for r in tops for c, h in zip(np.frombuffer(bytes(r.sizes), np.int64).tolist(),
                                                         np.frombuffer(bytes(r.packed), np.uint64).tolist()) if c > 0), reverse=True)
@@ -204,49 +249,118 @@ def score_texts(docs: DataFrame, learn: str = "learn", key: str = "doc_id") -> D
         yield _slices(total, 8)
 
     pairs = _summed(rows.mapInArrow(count_pairs, "slice int, packed binary"), ITEMS * ITEMS).reshape(ITEMS, ITEMS)
-    label = exchange(pairs)
-    tokens, texts_learned = int(pairs.sum()), int(pairs[:, END].sum())
-    class_tokens = np.bincount(label, weights=pairs.sum(axis=0), minlength=CLASSES)
+    start = exchange(pairs)
+    tokens, texts_learned, end_class = int(pairs.sum()), int(pairs[:, END].sum()), int(start[END])
 
     def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, keys, teaches, data, offsets in _blocks(batches):
             own = np.concatenate([keys.is_null().to_numpy(zero_copy_only=False), keys.fill_null(0).to_numpy()])
             yield _rows([(name, shards, teaches.tobytes(), _pack(own.astype(np.int64)), _pack(offsets), _pack(data))])
 
-    def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text: counts, unigram and emission scores, and the classes of its tokens (+128: seen once)."""
-        name, counts = None, {}
+    def first_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for name, _, teaches, data, offsets in _blocks(batches):
+            words = Words(data, offsets, lower=True)
+            hashes, place, cuts = _distinct(words, shards)
+            label = np.zeros(len(hashes), dtype=np.uint8)
+            label[place] = start[items_of(words, data, head)]
+            yield name, None, teaches, words.bounds, hashes, place, cuts, label, None
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Chunks with the classes and counts that came back for their words."""
+        name, answers = None, {}
         for batch in batches:
             for own, shard, teaches, keys, sizes, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 if own != name:
-                    name, counts = own, {}
+                    name, answers = own, {}
                 if shard < shards:
-                    counts[shard] = _unpack(sizes, np.uint32)
+                    answers[shard] = _unpack(packed, np.uint8), _unpack(sizes, np.uint32)
                     continue
-                data, offsets = _unpack(packed, np.uint8), _unpack(sizes, np.int64)
-                words = Words(data, offsets, lower=True)
+                words = Words(_unpack(packed, np.uint8), _unpack(sizes, np.int64), lower=True)
                 hashes, place, cuts = _distinct(words, shards)
-                if any(len(counts.get(s, ())) != b - a for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b):
+                if any(len(answers.get(s, ((),))[0]) != b - a for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b):
                     raise RuntimeError("the texts changed between two reads; store them as a table first")
-                found = np.concatenate([np.zeros(0, np.uint32), *(counts[s] for s in sorted(counts))])[place].astype(np.int64)
-                items, bounds = with_ends(items_of(words, data, head), words.bounds, END)
-                c, _ = with_ends(found, words.bounds, texts_learned)
-                classes = np.where(c > 0, label[items], CLASSES)
-                base = np.log10((c + 0.5) / (tokens + 0.5 * (types + 1)))
-                emission = np.where(c > 0, np.log10(np.maximum(c, 1) / np.maximum(class_tokens[label[items]], 1)), 0.0)
-                sums = [np.add.reduceat(v, bounds[:-1]) if len(bounds) > 1 else v for v in (c > 0, base, emission)]
-                raw = (classes + 128 * (c == 1)).astype(np.uint8).tobytes()
-                nulls, values = _unpack(keys, np.int64).reshape(2, -1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, pa.int64(), mask=nulls > 0), pa.array(np.frombuffer(teaches, dtype=bool)),
-                     pa.array(np.diff(bounds)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
-                     pa.array([raw[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())], pa.binary())],
-                    names=["key", "learn", "n_tokens", "n_known", "base_score", "emission", "classes"])
+                label, counts = (np.concatenate([np.zeros(0, t), *(answers[s][i] for s in sorted(answers))])
+                                 for i, t in enumerate((np.uint8, np.uint32)))
+                yield name, keys, np.frombuffer(teaches, dtype=bool), words.bounds, hashes, place, cuts, label, counts
+
+    def send_neighbours(chunks):
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(CLASSES * CLASSES, dtype=np.int64)
+            for name, _, teaches, bounds, hashes, place, cuts, label, _ in chunks(batches):
+                codes, counts, table = neighbours(place, bounds, label, teaches, end_class)
+                total += table
+                at = np.searchsorted(codes, np.array(cuts) * 2 * CLASSES).tolist()
+                sent = [(name, s, _pack(label[a:b]), _pack((codes[i:j] - a * 2 * CLASSES).astype(np.uint32)),
+                         _pack(counts[i:j].astype(np.uint32)), hashes[a:b].tobytes())
+                        for s, (a, b, i, j) in enumerate(zip(cuts, cuts[1:], at, at[1:])) if a < b]
+                if sent:
+                    yield _rows(sent)
+            yield _rows([(None, 0, None, None, None, _pack(total))])
+        return send
+
+    def exchange_words(table: np.ndarray):
+        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Return to each chunk the new classes and the corpus counts of its words; then the tokens of each class."""
+            asked = [row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))]
+            if not asked:
+                return
+            hashes = [np.frombuffer(row[5], dtype=np.uint64) for row in asked]
+            known = np.unique(np.concatenate(hashes))
+            places = [np.searchsorted(known, own) for own in hashes]
+            label = np.zeros(len(known), dtype=np.uint8)
+            codes = []
+            for row, place in zip(asked, places):
+                label[place] = _unpack(row[2], np.uint8)
+                own, side = np.divmod(_unpack(row[3], np.uint32).astype(np.int64), 2 * CLASSES)
+                codes.append(place[own] * 2 * CLASSES + side)
+            codes, which = np.unique(np.concatenate(codes), return_inverse=True)
+            sums = np.bincount(which, weights=np.concatenate([_unpack(row[4], np.uint32) for row in asked]), minlength=len(codes))
+            follows = codes % (2 * CLASSES) < CLASSES
+            counts = np.bincount(codes[follows] // (2 * CLASSES), weights=sums[follows], minlength=len(known)).astype(np.uint32)
+            label = reassigned(codes, sums, label, table)
+            for row, place in zip(asked, places):
+                yield _rows([(row[0], row[1], None, None, _pack(counts[place]), _pack(label[place]))])
+            yield _rows([(None, 0, None, None, None, _pack(np.bincount(label, weights=counts, minlength=CLASSES).astype(np.int64)))])
+        return decide
+
+    def total_of(table: DataFrame, size: int) -> np.ndarray:
+        """Sum of the short rows, one from each partition, that belong to no chunk."""
+        return sum((_unpack(bytes(r.packed), np.int64) for r in table.where("chunk IS NULL").select("packed").collect()),
+                   np.zeros(size, dtype=np.int64))
+
+    def with_answers(answers: DataFrame) -> DataFrame:
+        together = answers.where("chunk IS NOT NULL").unionByName(rows.mapInArrow(send_texts, _CHUNK))
+        return together.repartition(shards, "chunk").sortWithinPartitions("chunk", "shard")
+
+    answers = None
+    for _ in range(SWEEPS):
+        sent = written(rows.mapInArrow(send_neighbours(first_labels), _CHUNK) if answers is None
+                       else with_answers(answers).mapInArrow(send_neighbours(answered), _CHUNK))
+        table = total_of(sent, CLASSES * CLASSES).reshape(CLASSES, CLASSES)
+        answers = written(sent.where("chunk IS NOT NULL").repartition(shards, "shard").mapInArrow(exchange_words(table), _CHUNK))
+    class_tokens = total_of(answers, CLASSES)
+    class_tokens[end_class] += texts_learned
 
-    together = answers.where("chunk IS NOT NULL").unionByName(rows.mapInArrow(send_texts, _CHUNK))
-    read = written(together.repartition(shards, "chunk").sortWithinPartitions("chunk", "shard").mapInArrow(
+    def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per text: counts, unigram and emission scores, and the classes of its tokens (+128: seen once)."""
+        for _, keys, teaches, word_bounds, _, place, _, label, counts in answered(batches):
+            c, bounds = with_ends(counts[place].astype(np.int64), word_bounds, texts_learned)
+            own, _ = with_ends(label[place].astype(np.int64), word_bounds, end_class)
+            classes = np.where(c > 0, own, CLASSES)
+            base = np.log10((c + 0.5) / (tokens + 0.5 * (types + 1)))
+            emission = np.where(c > 0, np.log10(np.maximum(c, 1) / np.maximum(class_tokens[own], 1)), 0.0)
+            sums = [np.add.reduceat(v, bounds[:-1]) if len(bounds) > 1 else v for v in (c > 0, base, emission)]
+            raw = (classes + 128 * (c == 1)).astype(np.uint8).tobytes()
+            nulls, values = _unpack(keys, np.int64).reshape(2, -1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, pa.int64(), mask=nulls > 0), pa.array(teaches),
+                 pa.array(np.diff(bounds)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
+                 pa.array([raw[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())], pa.binary())],
+                names=["key", "learn", "n_tokens", "n_known", "base_score", "emission", "classes"])
+
+    read = written(with_answers(answers).mapInArrow(
         read_tokens, "key long, learn boolean, n_tokens long, n_known long, base_score double, emission double, classes binary"))
-    width, end_class = CLASSES + 1, int(label[END])
+    width = CLASSES + 1
 
     def steps(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         before = np.concatenate([[end_class], classes[:-1]])

@@ -187,6 +187,16 @@ def test_language_model_beats_unigrams_on_held_out_text(spark, scratch_dir):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_clusters_rare_words_by_their_neighbours(spark, scratch_dir):
+    # made up for the test: two lists of 2000 words that never mix and share all endings
+    own = random.Random(3)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{own.randrange(2000)}" for _ in range(100)), i % 5 != 1) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, learn boolean").write.parquet(f"{scratch_dir}/docs")
+    held = [r for r in class_model.score_texts(spark.read.parquet(f"{scratch_dir}/docs")).collect() if not r.learn]
+    # knowing the list halves the choice of words: log10(2) = 0.30 a token
+    assert sum(r.score - r.base_score for r in held) > 0.2 * sum(r.n_tokens for r in held)
+
+
 def test_toxicity_is_learned_from_positives(spark):
     # made up for the test: "vile" and "rotten" stand for abuse
     rows = [(i, PROSE[i * 7 % 4][i % 37:] + (" vile rotten" if i % 5 == 0 else "")) for i in range(400)]
