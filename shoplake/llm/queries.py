@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (byte_bpe, class_model, compression_rules, edits, packing, page_text, repeated_passages,
+from shoplake.llm import (benchmark_overlap, byte_bpe, class_model, compression_rules, edits, packing, page_text, repeated_passages,
                           similar_texts, toxicity, url_filter)
 from shoplake.llm.url_filter import Rule
 
@@ -85,3 +85,11 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce(fold(5) != 1, F.lit(True)).alias("learn"))
     return class_model.score_texts(docs).select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of all documents lie in passages of ten words that benchmark items have too, and in how many items."""
+    found = benchmark_overlap.find_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"))
