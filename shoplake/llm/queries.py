@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (benchmark_overlap, byte_bpe, class_model, compression_rules, edits, packing, page_text, repeated_passages,
+from shoplake.llm import (benchmark_overlap, byte_bpe, class_model, collocations, compression_rules, edits, packing, page_text, repeated_passages,
                           similar_texts, toxicity, url_filter)
 from shoplake.llm.url_filter import Rule
 
@@ -93,3 +93,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language in all documents."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
