@@ -1,12 +1,13 @@
 """Corpus jobs over stored tables: each takes a session and the folder of ``documents``, ``labels`` and ``pages``."""
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (benchmark_overlap, byte_bpe, class_model, collocations, compression_rules, edits, packing, page_text, repeated_passages,
-                          similar_texts, toxicity, url_filter)
+from shoplake.llm import (benchmark_overlap, byte_bpe, class_model, collocations, compression_rules, edits, packing,
+                          page_text, repeated_passages, sharded_clusters, similar_texts, toxicity, url_filter)
 from shoplake.llm.url_filter import Rule
 
 URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -98,3 +99,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of every language in all documents."""
     return collocations.mine_collocations(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, with how tightly each holds together."""
+    assigned, centroids = sharded_clusters.find_clusters(_table(spark, folder, "embeddings"))
+    inertia = {r.cluster: r.inertia for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    of_cluster = spark.createDataFrame(
+        [(c, inertia.get(c, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, own)).encode()).hexdigest())
+         for c, own in enumerate(centroids.tolist())], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(of_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
