@@ -77,7 +77,8 @@ def _updated(slices: RDD, nearest: RDD, centroids: list[np.ndarray], parts: int,
     shards, k = len(centroids), len(centroids[0])
 
     def sums(row):
-        (shard, _), (x, own) = row
+        (shard, _), both = row
+        own, x = sorted(both, key=np.ndim)
         total = np.zeros((k, x.shape[1] + 1), dtype=np.int64)
         np.add.at(total, own, np.column_stack([x, np.ones(len(x), dtype=np.int64)]))
         return shard, total
@@ -88,8 +89,9 @@ def _updated(slices: RDD, nearest: RDD, centroids: list[np.ndarray], parts: int,
         return shard, np.where(count > 0, total[:, :-1] // np.maximum(count, 1), centroids[shard])
 
     back = nearest.flatMap(lambda row: [((shard, row[0]), row[1]) for shard in range(shards)]).partitionBy(parts, place)
+    beside = slices.union(back).groupByKey(parts, place)  # both are placed alike, so the vectors stay where they are
     # one slice for each shard reaches the driver: as many numbers as the centroids have
-    return [own for _, own in sorted(slices.join(back, parts).map(sums).reduceByKey(np.add, shards).map(moved).collect(), key=lambda r: r[0])]
+    return [own for _, own in sorted(beside.map(sums).reduceByKey(np.add, shards).map(moved).collect(), key=lambda r: r[0])]
 
 
 def _per_vector(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
