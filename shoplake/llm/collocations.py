@@ -26,7 +26,6 @@ from shoplake.llm.words import Words, byte_set, gather, mix, text_blocks
 PIECE_ENDS = byte_set(b".,;:!?\x0A\x0B\x0C\x0D")
 _WORD_BYTES = ~(PIECE_ENDS | byte_set(b" \t"))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_BYTES = 1 << 23
 
 
 class _Neighbours:
@@ -46,7 +45,7 @@ class _Neighbours:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Neighbours]]:
     for batch in batches:
         seeds = batch.column("seed").to_numpy().view(np.uint64)
-        for row, data, offsets in text_blocks(batch.column("text"), _BLOCK_BYTES):
+        for row, data, offsets in text_blocks(batch.column("text")):
             n = len(offsets) - 1
             yield batch.column("lang").slice(row, n), _Neighbours(data, offsets, seeds[row:row + n])
 
@@ -103,7 +102,8 @@ def count_phrases(docs: DataFrame, order: int, least: int) -> DataFrame:
     size = (F.lit(order) - F.bit_count(F.grouping_id())).cast("int")
     sums = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), size.alias("size"))
     last = F.element_at(F.array(F.lit("-"), *names), F.col("size") + 1)  # empty where padding ends the prefix
-    return sums.where((F.col("size") == 0) | (F.col("size") > 0) & (last != "") & (F.col("n") >= least)).select(
+    # the first condition concerns groups, not sums, so Spark applies it before the shuffle
+    return sums.where((F.col("size") >= 0) & (last != "")).where((F.col("size") == 0) | (F.col("n") >= least)).select(
         "lang", "size", F.concat_ws(" ", *names).alias("phrase"), "n")
 
 
