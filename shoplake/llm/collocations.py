@@ -11,6 +11,7 @@ from a table of bits, in which a rare pair may pass for a frequent one: that cos
 a few rows and changes no count of a frequent phrase.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ from shoplake.llm.words import Words, byte_set, gather, mix, text_blocks
 PIECE_ENDS = byte_set(b".,;:!?\x0A\x0B\x0C\x0D")
 _WORD_BYTES = ~(PIECE_ENDS | byte_set(b" \t"))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_TOGETHER = 8  # blocks whose pairs are counted at once
 
 
 class _Neighbours:
@@ -51,8 +53,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Neig
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, block in _blocks(batches):
-        pair, n = np.unique(block.pair[block.joined], return_counts=True)
+    blocks = _blocks(batches)
+    while pairs := [block.pair[block.joined] for _, block in itertools.islice(blocks, _TOGETHER)]:
+        pair, n = np.unique(np.concatenate(pairs), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], names=["pair", "n"])
 
 
@@ -94,7 +97,8 @@ def count_phrases(docs: DataFrame, order: int, least: int) -> DataFrame:
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
-    pairs = texts.mapInArrow(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # the tasks have added up what they could, so the rows go to their groups without another try
+    pairs = texts.mapInArrow(_pairs, "pair long, n long").repartition("pair").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     names = [f"w{j}" for j in range(order)]
     windows = texts.mapInArrow(_windows(order, bit_table(pairs, "pair")),
                                f"lang string, {', '.join(f'{w} string' for w in names)}, n long")
