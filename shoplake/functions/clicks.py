@@ -91,12 +91,12 @@ def encode_clicks(flat: DataFrame) -> DataFrame:
 def is_json_object(value_text: Column) -> Column:
     """True when the text is one whole JSON object (not truncated, not another JSON type, nothing after it).
 
-    The JSON reader stops at the end of the first value. Inside brackets, text after it breaks the array or adds to it.
+    The JSON reader stops at the end of the first value. Inside brackets, text after it breaks the array or adds to
+    it. Text that closes the bracket itself hides what follows, but then one more value at the end is not counted.
     """
-    return F.coalesce(
-        value_text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.json_array_length(F.concat(F.lit("["), value_text, F.lit("]"))) == 1),
-        F.lit(False),
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), value_text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), value_text, F.lit(",0]"))) == 2
+    return F.coalesce(value_text.rlike(r"(?s)^\s*\{.*\}\s*$") & alone & (~F.contains(value_text, F.lit("]")) | followed), F.lit(False))
 
 
 def decode_clicks(messages: DataFrame, keep=()) -> DataFrame:

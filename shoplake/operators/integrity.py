@@ -32,9 +32,10 @@ def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row for every non-null key: the smallest by its columns in order, so reruns choose alike."""
-    smallest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*df.columns)).alias("_row"))
-    return smallest.select("_row.*")
+    """One row for every non-null key: the first by its columns in order, nulls last, so reruns choose alike."""
+    order = [part for i, c in enumerate(df.columns) for part in (F.col(c).isNull().alias(f"null{i}"), F.col(c).alias(f"value{i}"))]
+    first = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*order)).alias("_row"))
+    return first.select(*[F.col(f"_row.value{i}").alias(c) for i, c in enumerate(df.columns)])
 
 
 def surplus_rows(df: DataFrame, kept: DataFrame, key: str) -> DataFrame:

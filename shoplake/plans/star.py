@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.dense_ids import dense_ids
 from shoplake.plans import ingest
 from shoplake.sources import feeds
-from shoplake.sources.warehouse import Warehouse
+from shoplake.sources.warehouse import Release, Warehouse
 
 PAYMENT_KEYS = ["payment_method", "payment_status"]
 PROMOTION_KEYS = ["promo_code", "promo_amount"]
@@ -76,20 +76,22 @@ def fact_from(lines: DataFrame, payment: DataFrame, shipment: DataFrame, promoti
     return out.select(*FACT_COLUMNS)
 
 
+def _release_fact(release: Release, lines: DataFrame) -> DataFrame:
+    """Write the three derived dimensions and the fact joined to them, as stored."""
+    payment = release.write(dim_payment_from(lines), "dim_payment")
+    promotion = release.write(dim_promotion_from(lines), "dim_promotion")
+    shipment = release.write(dim_shipment_from(lines), "dim_shipment")
+    return release.write(fact_from(lines, payment, shipment, promotion), "fact_transaction")
+
+
 def build_star(warehouse: Warehouse) -> DataFrame:
-    """Rebuild every silver table from bronze; dimensions first, then the fact joined to the written dimensions."""
-    products = warehouse.read("bronze", "product")
-    customers = warehouse.read("bronze", "customer")
-    lines = warehouse.read("bronze", "transaction")
-    warehouse.replace(dim_customer_from(customers), "silver", "dim_customer")
-    warehouse.replace(dim_product_from(products), "silver", "dim_product")
-    warehouse.replace(dim_payment_from(lines), "silver", "dim_payment")
-    warehouse.replace(dim_promotion_from(lines), "silver", "dim_promotion")
-    warehouse.replace(dim_shipment_from(lines), "silver", "dim_shipment")
-    fact = fact_from(lines, warehouse.read("silver", "dim_payment"), warehouse.read("silver", "dim_shipment"),
-                     warehouse.read("silver", "dim_promotion"))
-    warehouse.replace(fact, "silver", "fact_transaction")
-    return warehouse.read("silver", "fact_transaction")
+    """Rebuild every silver table from bronze; all six switch together, so ids always match. Returns the fact."""
+    release = Release(warehouse, "silver")
+    release.write(dim_customer_from(warehouse.read("bronze", "customer")), "dim_customer")
+    release.write(dim_product_from(warehouse.read("bronze", "product")), "dim_product")
+    fact = _release_fact(release, warehouse.read("bronze", "transaction"))
+    release.publish()
+    return fact
 
 
 # -- jobs: (spark, raw export folder) -> DataFrame ---------------------------
@@ -134,16 +136,11 @@ def dim_shipment(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fact_transaction(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the three derived dimensions and the fact to silver; return the fact."""
     wh = Warehouse(spark)
-    lines = _lines(spark, raw_dir)
-    wh.replace(lines, "bronze", "transaction")
-    lines = wh.read("bronze", "transaction")
-    wh.replace(dim_payment_from(lines), "silver", "dim_payment")
-    wh.replace(dim_promotion_from(lines), "silver", "dim_promotion")
-    wh.replace(dim_shipment_from(lines), "silver", "dim_shipment")
-    fact = fact_from(lines, wh.read("silver", "dim_payment"), wh.read("silver", "dim_shipment"),
-                     wh.read("silver", "dim_promotion"))
-    wh.replace(fact, "silver", "fact_transaction")
-    return wh.read("silver", "fact_transaction")
+    wh.replace(_lines(spark, raw_dir), "bronze", "transaction")
+    release = Release(wh, "silver")
+    fact = _release_fact(release, wh.read("bronze", "transaction"))
+    release.publish()
+    return fact
 
 
 def fact_key_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:

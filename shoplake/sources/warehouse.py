@@ -8,6 +8,11 @@ that reads a table can replace it safely. Appends add files to the current
 version in one job commit. Old versions are kept (they are the history a
 rollback would use); nothing is deleted.
 
+Tables that refer to each other are replaced together: a :class:`Release` writes
+them all into one run folder ``<root>/<layer>/_runs/v=<stamp>``, and a list of its
+tables, written last, makes the whole run current at once. Whoever reads several
+tables of a layer takes them from one :meth:`Warehouse.snapshot`.
+
 The root is the session's ``spark.sql.warehouse.dir`` unless given, so on a
 cluster the tables live on the cluster's shared storage.
 """
@@ -56,6 +61,9 @@ def latest_version(spark: SparkSession, base: str, markers=("_SUCCESS", "_spark_
     return None
 
 
+_TABLES = "_tables"  # the list of a release's tables, written last
+
+
 class Warehouse:
     """Bronze, silver, gold and stream tables under one root folder."""
 
@@ -74,9 +82,23 @@ class Warehouse:
         for layer in self.LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
+    def runs(self, layer: str) -> str:
+        return f"{self.root}/{layer}/_runs"
+
+    def snapshot(self, layer: str) -> dict:
+        """Folder of every table in the layer's newest complete release (empty without one)."""
+        run = latest_version(self.spark, self.runs(layer), markers=(f"{_TABLES}/_SUCCESS",))
+        return {t: f"{run}/{t}" for t in list_dirs(self.spark, run) if not t.startswith("_")} if run else {}
+
     def location(self, layer: str, table: str):
-        """Folder the table currently reads from, or None if the table does not exist."""
-        return latest_version(self.spark, self.base(layer, table))
+        """Folder the table currently reads from, or None if the table does not exist.
+
+        That is the newest of its own versions, of the layer's releases, and of what a stream wrote.
+        """
+        base = self.base(layer, table)
+        stream = latest_version(self.spark, base, markers=("data/_spark_metadata",))
+        found = [latest_version(self.spark, base), self.snapshot(layer).get(table), f"{stream}/data" if stream else None]
+        return max(filter(None, found), key=lambda path: path[path.rindex("/v="):], default=None)
 
     def exists(self, layer: str, table: str) -> bool:
         return self.location(layer, table) is not None
@@ -96,9 +118,16 @@ class Warehouse:
 
     # -- writes -------------------------------------------------------------
     def _register(self, layer: str, table: str, loc: str) -> None:
+        """Point the catalog table at ``loc``; a table whose columns stay the same never goes missing."""
         self.ensure_layers()
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.`{table}`")
-        self.spark.catalog.createTable(f"{layer}.{table}", path=loc, source="parquet")
+        name = f"{layer}.`{table}`"
+        if self.spark.catalog.tableExists(name):
+            if self.spark.table(name).schema == self.spark.read.parquet(loc).schema:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=loc, source="parquet")
 
     def replace(self, df: DataFrame, layer: str, table: str) -> str:
         """Write ``df`` as a new version of the table and switch the table to it."""
@@ -128,13 +157,31 @@ class Warehouse:
         """Expose every existing table of every layer in the session catalog (for ad-hoc SQL)."""
         self.ensure_layers()
         for layer in self.LAYERS:
-            for table in list_dirs(self.spark, f"{self.root}/{layer}"):
-                if table.startswith("_"):
-                    continue
+            tables = {t for t in list_dirs(self.spark, f"{self.root}/{layer}") if not t.startswith("_")}
+            for table in sorted(tables | set(self.snapshot(layer))):
                 loc = self.location(layer, table)
-                if loc is None:
-                    # a streaming file sink keeps its rows under data/
-                    stream = latest_version(self.spark, self.base(layer, table), markers=("data/_spark_metadata",))
-                    loc = f"{stream}/data" if stream else None
                 if loc is not None:
                     self._register(layer, table, loc)
+
+
+class Release:
+    """Several tables of one layer that become current together, or not at all."""
+
+    def __init__(self, warehouse: Warehouse, layer: str):
+        self.warehouse, self.layer = warehouse, layer
+        self.path = f"{warehouse.runs(layer)}/{new_version_name()}"
+        self.tables = []
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        """Write a table of the release and return it as stored; readers of the layer do not see it yet."""
+        df.write.mode("errorifexists").parquet(f"{self.path}/{table}")
+        self.tables.append(table)
+        return self.warehouse.spark.read.parquet(f"{self.path}/{table}")
+
+    def publish(self) -> None:
+        """Make all tables of the release current in one step, then point the catalog at them."""
+        spark = self.warehouse.spark
+        listed = spark.createDataFrame([(t,) for t in self.tables], "table string")
+        listed.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{_TABLES}")
+        for table in self.tables:
+            self.warehouse._register(self.layer, table, f"{self.path}/{table}")

@@ -143,3 +143,47 @@ def test_staging_keeps_odd_text(spark, scratch_dir):
     path = refresh.stage(df, scratch_dir, "t", "2024-01-01T00:00:00", "2024-01-02T00:00:00", "incremental")
     back = refresh.read_stage(spark, path, "k string, v string")
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_silver_switches_as_one(spark, small, scratch_dir, monkeypatch):
+    from shoplake.plans import star
+    from shoplake.sources import warehouse
+    wh = Warehouse(spark, scratch_dir)
+    refresh.refresh(spark, small, warehouse=wh)
+    before = wh.snapshot("silver")
+    assert sorted(before) == ["dim_customer", "dim_payment", "dim_product", "dim_promotion", "dim_shipment", "fact_transaction"]
+    seen, write = [], warehouse.Release.write
+
+    def reading(release, df, table):
+        stored = write(release, df, table)
+        seen.append({t: wh.location("silver", t) for t in before})  # another reader, while the rebuild runs
+        return stored
+
+    monkeypatch.setattr(warehouse.Release, "write", reading)
+    star.build_star(wh)
+    after = wh.snapshot("silver")
+    assert len(seen) == 6 and all(s == before for s in seen)
+    assert {t: wh.location("silver", t) for t in before} == after and not set(after.values()) & set(before.values())
+    assert spark.table("silver.fact_transaction").inputFiles()[0].startswith("file:") and after["fact_transaction"] in spark.table(
+        "silver.fact_transaction").inputFiles()[0]
+
+
+def test_stream_tables_are_read_like_others(spark, small, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    version = stream_ingest.ingest_clicks(spark, f"{small}/click_messages.parquet", wh)
+    assert wh.read("stream", "click_activity").count() == stream_ingest.click_table(spark, version).count() > 0
+
+
+def test_text_after_an_object_is_malformed(spark):
+    from shoplake.functions.clicks import is_json_object
+    # made up for the test: broken and whole messages
+    bad = ['{"a":1}],[{"b":2}', '{"a":1},0],[{"b":2}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1', "[1]", "1", "", '{"a":1}]', None]
+    good = ['{"a":1}', ' {"a":"x],[y"} ', '{"a":[1,2]}', "{}"]
+    rows = spark.createDataFrame([(t, t in good) for t in bad + good], "t string, want boolean")
+    assert rows.where(is_json_object(F.col("t")) != F.col("want")).collect() == []
+
+
+def test_first_row_of_a_key_has_nulls_last(spark):
+    from shoplake.operators.integrity import one_per_key
+    rows = [(1, None, "a"), (1, "b", "z"), (1, "b", None), (2, None, None), (None, "a", "a"), (2, None, "é"), (2, None, "z")]
+    assert sorted(map(tuple, one_per_key(spark.createDataFrame(rows, "k int, a string, b string"), "k").collect())) == [(1, "b", "z"), (2, None, "z")]
