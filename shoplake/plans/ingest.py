@@ -9,6 +9,7 @@ would write either way.
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,12 +129,19 @@ class LoadResult:
 
 
 def _load(warehouse: Warehouse, rows: DataFrame, violations: list, table: str,
-          mode: str = "full", check: bool = True) -> LoadResult:
+          mode: str = "full", check: bool = True, strict: bool = True) -> LoadResult:
+    """Load a bronze table; with ``check`` the violations are stored in ``bronze._<table>_violations``.
+
+    A ``strict`` load writes nothing if there are any.
+    """
     warehouse.ensure_layers()
     warehouse.create_if_absent("bronze", table, BRONZE[table])
-    if check and any(has_rows(v) for v in violations):
-        log.warning("bronze.%s not written: the batch has key or type violations", table)
-        return LoadResult(rows, violations, False)
+    if check:
+        reported = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), violations)
+        warehouse.replace(reported, "bronze", f"_{table}_violations")
+        if strict and has_rows(warehouse.read("bronze", f"_{table}_violations")):
+            log.warning("bronze.%s not written: see bronze._%s_violations", table, table)
+            return LoadResult(rows, violations, False)
     if mode == "full":
         warehouse.replace(rows, "bronze", table)
     elif mode == "append":
@@ -156,22 +164,31 @@ def load_customers(spark: SparkSession, raw_dir: str, warehouse: Warehouse = Non
     return _load(wh, clean_customers(feed), [customer_violations(feed)], "customer", check=check)
 
 
-def transaction_time_violations(feed: DataFrame) -> DataFrame:
-    """Booking rows whose non-null time text does not parse."""
-    cols = ("created_at", "shipment_date_limit")
+def _booking_violations(feed: DataFrame, bad: dict) -> DataFrame:
     return feed.select("booking_id", F.explode(F.filter(F.array(*[
-        F.when(checks.bad_time(F.col(c)), F.struct(F.lit(c).alias("c"), F.col(c).alias("v"))) for c in cols
+        F.when(is_bad(F.col(c)), F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))) for c, is_bad in bad.items()
     ]), lambda x: x.isNotNull())).alias("x")).select(
         F.lit("booking_feed").alias("table_name"), F.col("booking_id").alias("row_key"),
         F.col("x.c").alias("column_name"), F.col("x.v").alias("raw_value"))
 
 
-def load_transactions(spark: SparkSession, raw_dir: str, warehouse: Warehouse = None,
-                      mode: str = "full") -> LoadResult:
-    """Bronze cart lines. Unparsable times are reported and stored as null; the lines are written."""
+def transaction_time_violations(feed: DataFrame) -> DataFrame:
+    """Booking rows whose non-null time text does not parse."""
+    return _booking_violations(feed, {c: checks.bad_time for c in ("created_at", "shipment_date_limit")})
+
+
+def transaction_violations(feed: DataFrame) -> DataFrame:
+    """Booking times that do not parse and amounts beyond 32 bits."""
+    return _booking_violations(feed, {**{c: checks.bad_time for c in ("created_at", "shipment_date_limit")},
+                                      **{c: checks.bad_int32 for c in ("promo_amount", "shipment_fee", "total_amount")}})
+
+
+def load_transactions(spark: SparkSession, raw_dir: str, warehouse: Warehouse = None, mode: str = "full",
+                      check: bool = True) -> LoadResult:
+    """Bronze cart lines. Values that do not fit are reported and stored as null; the lines are written."""
     wh = warehouse or Warehouse(spark)
     feed = feeds.booking_feed(spark, raw_dir)
-    return _load(wh, booking_lines(feed), [transaction_time_violations(feed)], "transaction", mode=mode, check=False)
+    return _load(wh, booking_lines(feed), [transaction_violations(feed)], "transaction", mode=mode, check=check, strict=False)
 
 
 # -- jobs: (spark, raw export folder) -> DataFrame ---------------------------

@@ -23,7 +23,7 @@ from shoplake.operators.conform import conform, conformance_violations
 from shoplake.operators.incremental import select_new
 from shoplake.operators.integrity import has_rows, one_per_key, surplus_rows
 from shoplake.plans import ingest, star
-from shoplake.schemas import BRONZE_TRANSACTION
+from shoplake.schemas import BRONZE, BRONZE_TRANSACTION
 from shoplake.sources import feeds
 from shoplake.sources.csv import read_staged, staging_path, write_staged
 from shoplake.sources.warehouse import Warehouse
@@ -131,12 +131,12 @@ def read_stage(spark: SparkSession, path: str, ddl: str = BRONZE_TRANSACTION) ->
     return conform(read_staged(spark, path, ddl), schema)
 
 
-def staged_extract(spark: SparkSession, raw_dir: str, start: str = "2023-01-01T00:00:00",
+def staged_extract(spark: SparkSession, raw_dir: str, table: str = "transaction", start: str = "2023-01-01T00:00:00",
                    end: str = "2025-01-01T00:00:00", mode: str = "full") -> DataFrame:
-    """Stage the cleaned cart lines of the booking export; return them read back from the staging folder."""
+    """Stage the cleaned rows of a table's export; return them read back from the staging folder."""
     root = f"{Warehouse(spark).root}/_staging"
-    path = stage(incoming_rows(spark, raw_dir, "transaction"), root, "transaction", start, end, mode)
-    return read_stage(spark, path)
+    path = stage(incoming_rows(spark, raw_dir, table), root, table, start, end, mode)
+    return read_stage(spark, path, BRONZE[table])
 
 
 def append_staged(warehouse: Warehouse, path: str, table: str = "transaction",

@@ -101,7 +101,7 @@ def star_schema_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     ingest.load_products(spark, raw_dir, wh, check=False)
     ingest.load_customers(spark, raw_dir, wh, check=False)
-    ingest.load_transactions(spark, raw_dir, wh)
+    ingest.load_transactions(spark, raw_dir, wh, check=False)
     return build_star(wh)
 
 

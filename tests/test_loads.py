@@ -94,3 +94,13 @@ def test_refresh_keeps_one_row_of_every_key(spark, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/reasons")
     refresh.refresh(spark, f"{scratch_dir}/odd", warehouse=wh)
     assert sorted(r.reason for r in wh.read("bronze", "_product_surplus").collect()) == ["null key", "repeated key"]
+
+
+def test_violations_of_bookings_are_stored_and_lines_load(spark, scratch_dir):
+    bookings = [_booking("0b000000-0000-4000-8000-000000000001", "soon"), (*_booking("0b000000-0000-4000-8000-000000000002", None)[:-1], 2**40)]
+    _write_exports(spark, f"{scratch_dir}/raw", bookings=bookings)
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    assert ingest.load_transactions(spark, f"{scratch_dir}/raw", wh).written
+    found = {(r.row_key[-1], r.column_name, r.raw_value) for r in wh.read("bronze", "_transaction_violations").collect()}
+    assert found == {("1", "created_at", "soon"), ("2", "total_amount", str(2**40))}
+    assert wh.read("bronze", "transaction").count() == 4
