@@ -21,15 +21,16 @@ CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
-                    tokens=NULL_TOKENS, multi_line: bool = False) -> DataFrame:
-    """Read a headered CSV with a declared schema.
+                    tokens=NULL_TOKENS, multi_line: bool = False, files_at_once: int = None) -> DataFrame:
+    """Read a headered CSV with a declared schema; with ``files_at_once`` as a stream that takes so many files a time.
 
     Text fields equal to a null token become null. The result has an extra
     ``_corrupt_record`` column, non-null for lines that do not fit the
     schema (for example a line with a surplus field).
     """
     full = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType(), True)])
-    df = (spark.read.options(**CSV_OPTIONS)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_at_once) if files_at_once else spark.read
+    df = (reader.options(**CSV_OPTIONS)
           .option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", "_corrupt_record")
           .option("multiLine", str(multi_line).lower())

@@ -5,6 +5,10 @@ Kafka connector is on the classpath (``bootstrap`` given). Without a broker
 the same layout lives in a folder of Parquet files, one file set per
 publish, which the file source can also read as a stream; offsets then
 count up per partition in the order of the published rows.
+
+An offline topic is emptied by starting a new generation of it, a folder of its own
+under the topic's root. Nothing is deleted, so whoever still reads the old one
+can finish; whoever asks for the current generation finds the new messages alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +16,9 @@ from pyspark.sql import functions as F
 
 from shoplake.config import CLICK_TOPIC
 from shoplake.schemas import TOPIC_MESSAGES
-from shoplake.sources.warehouse import list_dirs, path_exists
+from shoplake.sources.warehouse import latest_version, list_dirs, new_version_name, path_exists
+
+_FIRST = "publish=000000"
 
 
 def read_topic(spark: SparkSession, location: str, bootstrap: str = None, topic: str = CLICK_TOPIC,
@@ -65,6 +71,18 @@ def publish(values: DataFrame, location: str, bootstrap: str = None, topic: str
     out.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/publish={batch:06d}")
 
 
+def empty_topic(spark: SparkSession, root: str) -> str:
+    """Start an empty generation of the offline topic at ``root``; return its location."""
+    location = f"{root.rstrip('/')}/{new_version_name()}"
+    spark.createDataFrame([], TOPIC_MESSAGES).write.mode("errorifexists").parquet(f"{location}/{_FIRST}")
+    return location
+
+
+def current_topic(spark: SparkSession, root: str) -> str:
+    """Location of the newest generation of the offline topic at ``root``, None if there is none."""
+    return latest_version(spark, root.rstrip("/"), markers=(f"{_FIRST}/_SUCCESS",))
+
+
 def _end_offsets(spark: SparkSession, location: str) -> DataFrame:
     """Next offset per partition of an offline topic (empty when the topic is new)."""
     if not list_dirs(spark, location):

@@ -42,7 +42,8 @@ def _version(warehouse: Warehouse, name: str, mode: str) -> str:
     return f"{base}/{new_version_name()}"
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, trigger: str):
+def start_file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow"):
+    """Start appending a stream to a folder of Parquet files, each row exactly once."""
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint) \
         .outputMode("append")
     if trigger == "availableNow":
@@ -85,8 +86,8 @@ def ingest_clicks(spark: SparkSession, topic_location: str, warehouse: Warehouse
     clicks = decode_clicks(msgs)
     bad = malformed(msgs)
     queries = [
-        _start(clicks, f"{version}/data", f"{version}/_checkpoints/data", trigger),
-        _start(bad, f"{version}/quarantine", f"{version}/_checkpoints/quarantine", trigger),
+        start_file_sink(clicks, f"{version}/data", f"{version}/_checkpoints/data", trigger),
+        start_file_sink(bad, f"{version}/quarantine", f"{version}/_checkpoints/quarantine", trigger),
     ]
     wait_until_drained(queries, trigger)
     wh.ensure_layers()

@@ -9,16 +9,17 @@ reduces by key, so the results are exactly-once without deleting anything:
   timestamp, partition, offset); the reader keeps the earliest copy overall,
   so a repeat that arrives any time later, even days later, never creates a
   second row and never depends on a time limit.
-* hourly counts: per micro-batch the event count per (local hour, event
-  name) and the distinct (hour, name, event_id) and (hour, name, session_id)
-  pairs; the reader sums the counts of distinct micro-batches and counts the
-  distinct pairs.
+* hourly counts: per micro-batch how often each event occurs per (local hour,
+  event name); finished batches are folded into one small table of counts and
+  the ids they have seen, so reading it does not recount the history.
 * session activity: a streaming deduplication on event_id followed by a
   streaming aggregation per session (update mode); each micro-batch writes
   the sessions it changed and the reader keeps each session's newest row.
   Partial aggregation combines a crawler session's events before the shuffle.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from shoplake.functions.times import hour_start
 from shoplake.schemas import CLICK_COLUMNS
 from shoplake.sources.topic import read_topic
 from shoplake.sources.warehouse import Warehouse, new_version_name
+from shoplake.streaming.folded import FoldedStream
 from shoplake.streaming.ingest import _topic, wait_until_drained
 
 _POS = ["timestamp", "partition", "offset"]
@@ -86,36 +88,43 @@ def click_stream_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # -- hourly counts -----------------------------------------------------------
 
+_HOUR = ["hour", "event_name"]
+
+
 def _hourly_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    b = batch.where(F.col("event_time").isNotNull() & F.col("event_name").isNotNull()).select(
-        hour_start(F.col("event_time")).alias("hour"), "event_name", "event_id", "session_id")
-    b.groupBy("hour", "event_name").agg(F.count(F.lit(1)).alias("events")) \
-        .write.mode("append").parquet(f"{path}/counts/batch={batch_id}")
-    b.select("hour", "event_name", "event_id").where(F.col("event_id").isNotNull()).distinct() \
-        .write.mode("append").parquet(f"{path}/events/batch={batch_id}")
-    b.select("hour", "event_name", "session_id").where(F.col("session_id").isNotNull()).distinct() \
-        .write.mode("append").parquet(f"{path}/sessions/batch={batch_id}")
+    """How often each event of a session occurs in the batch, by hour; the batch's number tells reruns from new rows."""
+    rows = batch.where(F.col("event_time").isNotNull() & F.col("event_name").isNotNull()).groupBy(
+        hour_start(F.col("event_time")).alias("hour"), "event_name", "event_id", "session_id").agg(F.count(F.lit(1)).alias("events"))
+    FoldedStream(batch.sparkSession, path).add(rows.withColumn("_batch", F.lit(batch_id)), str(batch_id))
+
+
+def _merge_hours(old, new: DataFrame) -> dict:
+    """Add a batch to the counts; ids that an hour has seen before do not count again."""
+    new = new.distinct()
+    ids = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("id")) for k in ("event_id", "session_id")])).alias("x")
+    seen = new.select(*_HOUR, ids).select(*_HOUR, "x.*").where(F.col("id").isNotNull()).distinct()
+    before = old("seen")
+    fresh = seen.join(before, [*_HOUR, "kind", "id"], "left_anti") if before else seen
+    of_kind = lambda k: F.when(F.col("kind") == k, 1).otherwise(0).cast("bigint")
+    none = F.lit(0).cast("bigint")
+    parts = [new.select(*_HOUR, "events", none.alias("distinct_events"), none.alias("sessions")),
+             fresh.select(*_HOUR, none.alias("events"), of_kind("event_id").alias("distinct_events"), of_kind("session_id").alias("sessions"))]
+    counts = reduce(DataFrame.unionByName, parts + ([old("counts")] if before else [])).groupBy(*_HOUR).agg(
+        *[F.sum(c).alias(c) for c in ("events", "distinct_events", "sessions")])
+    return {"seen": fresh.unionByName(before) if before else fresh, "counts": counts}
 
 
 def hourly_counts_stream(spark: SparkSession, topic_location: str, bootstrap: str = None,
-                         trigger: str = "availableNow") -> str:
+                         trigger: str = "availableNow", max_files_per_trigger: int = None) -> str:
     path = _stream_root(spark, "click_hourly_counts")
-    return _run_batches(_decoded_stream(spark, topic_location, bootstrap), path, _hourly_batch, trigger=trigger)
+    return _run_batches(_decoded_stream(spark, topic_location, bootstrap, max_files_per_trigger), path, _hourly_batch, trigger=trigger)
 
 
 def hourly_counts_table(spark: SparkSession, path: str) -> DataFrame:
     """One row per (local hour, event name): events, distinct event ids, distinct sessions."""
-    keys = ["hour", "event_name"]
-    counts = spark.read.parquet(f"{path}/counts").distinct().groupBy(*keys).agg(
-        F.sum("events").cast("bigint").alias("events"))
-    events = spark.read.parquet(f"{path}/events").groupBy(*keys).agg(
-        F.count_distinct("event_id").cast("bigint").alias("distinct_events"))
-    sessions = spark.read.parquet(f"{path}/sessions").groupBy(*keys).agg(
-        F.count_distinct("session_id").cast("bigint").alias("sessions"))
-    return counts.join(events, keys, "left").join(sessions, keys, "left").select(
-        "hour", "event_name", "events",
-        F.coalesce("distinct_events", F.lit(0).cast("bigint")).alias("distinct_events"),
-        F.coalesce("sessions", F.lit(0).cast("bigint")).alias("sessions"))
+    state = FoldedStream(spark, path).fold(_merge_hours)
+    columns = "hour timestamp_ntz, event_name string, events bigint, distinct_events bigint, sessions bigint"
+    return spark.read.schema(columns).parquet(f"{state}/counts") if state else spark.createDataFrame([], columns)
 
 
 def click_stream_hourly_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
