@@ -6,13 +6,15 @@
   bookings after it.
 * ``customer_segments``: k-means over standardized recency, frequency,
   spend and web share of each buying customer.
+* ``purchase_intent_model``: boosted trees on what a session did before its
+  first booking; trained on sessions before a cut-off date.
 
-Both fit with Spark ML's distributed optimizers; features are built with
+All fit with Spark ML's distributed optimizers; features are built with
 built-in column expressions.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -93,3 +95,47 @@ def customer_segments(spark: SparkSession, raw_dir: str, k: int = 5, as_of: str
     model = pipeline.fit(vec)
     return model.transform(vec).select("customer_id", "recency_days", F.col("frequency").cast("bigint"),
                                        F.col("monetary").cast("bigint"), "web_share", F.col("segment").cast("int"))
+
+
+# -- purchase intent ------------------------------------------------------------
+
+_BROWSING = ("HOMEPAGE", "SCROLL", "ITEM_DETAIL", "SEARCH", "CLICK", "PROMO_PAGE", "ADD_TO_CART", "ADD_PROMO")
+
+
+def sessions_before_booking(clicks: DataFrame) -> DataFrame:
+    """Per session with a time: its first event, whether it booked, and what happened before its first booking.
+
+    ``clicks`` holds each event once. Events at or after the first BOOKING event, and events without a time,
+    tell nothing about the way to it and are left out of all features.
+    """
+    is_booking = F.col("event_name") == "BOOKING"
+    sessions = clicks.groupBy("session_id").agg(
+        F.min("event_time").alias("first_event"), F.max(F.coalesce(is_booking, F.lit(False)).cast("int")).alias("label"),
+        F.min(F.when(is_booking, F.col("event_time"))).alias("booked_at"))
+    sessions = sessions.where(F.col("first_event").isNotNull())
+    ends = sessions.where("label = 1").select("session_id", F.col("booked_at").alias("end"), F.lit(True).alias("ends"))
+    before = clicks.where(F.col("event_time").isNotNull() & ~F.coalesce(is_booking, F.lit(False))).join(ends, "session_id", "left").where(
+        F.col("ends").isNull() | (F.col("event_time") < F.col("end")))
+    counts = [F.count(F.when(F.col("event_name") == n, 1)).alias(n.lower()) for n in _BROWSING]
+    browsing = before.groupBy("session_id").agg(
+        *counts, F.timestamp_diff("SECOND", F.min("event_time"), F.max("event_time")).alias("seconds"),
+        F.coalesce(F.sum(F.when(F.col("event_name") == "ADD_TO_CART", F.col("quantity"))), F.lit(0)).alias("units"),
+        F.max((F.col("traffic_source") == "WEB").cast("int")).alias("web"))
+    features = [*(n.lower() for n in _BROWSING), "seconds", "units", "web"]
+    return sessions.join(browsing, "session_id", "left").select(
+        "session_id", "first_event", "label", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
+
+
+def intent_pipeline(columns: list) -> Pipeline:
+    """Boosted trees over the counts of a session's events."""
+    return Pipeline(stages=[VectorAssembler(inputCols=columns, outputCol="features"),
+                            GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=5)])
+
+
+def purchase_intent_model(spark: SparkSession, raw_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
+    """Chance that a session ends in a booking, for sessions from the cut-off date on, from a model of earlier ones."""
+    sessions = sessions_before_booking(base.read_clicks(spark, raw_dir))
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    model = intent_pipeline(sessions.columns[3:]).fit(sessions.where(F.col("first_event") < cut))
+    return model.transform(sessions.where(F.col("first_event") >= cut)).select(
+        "session_id", "label", vector_to_array("probability")[1].alias("p_booked"))

@@ -600,3 +600,36 @@ SELECT event_name, meta_key, count(*) AS rows,
 FROM keys GROUP BY event_name, meta_key"""
 
 REFERENCE_SQL["metadata_key_census"] = METADATA_KEY_CENSUS
+
+ALSO_BOUGHT = f"""WITH {LINES},
+baskets AS (SELECT DISTINCT booking_id, product_id FROM lines WHERE payment_status = 'Success' AND product_id IS NOT NULL),
+sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1),
+pairs AS (SELECT x.product_id, y.product_id AS companion_id, count(*) AS together
+          FROM baskets x JOIN baskets y ON x.booking_id = y.booking_id AND x.product_id <> y.product_id GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY together DESC, companion_id) AS INTEGER) AS rank FROM pairs)
+SELECT r.product_id, rank, companion_id, together,
+       CAST(together AS DOUBLE) * (SELECT count(DISTINCT booking_id) FROM baskets) / (CAST(s.n AS DOUBLE) * t.n) AS lift
+FROM ranked r JOIN sold s ON s.product_id = r.product_id JOIN sold t ON t.product_id = companion_id WHERE rank <= 10"""
+
+DAILY_BUSINESS_REPORT = f"""WITH {BOOKINGS},
+visits AS (SELECT CAST({_local('event_time', False)} AS DATE) AS day, session_id FROM click_log
+           UNION ALL SELECT CAST(event_time AS DATE), session_id FROM ({CLICK_DECODE})),
+b AS (SELECT *, CAST(created_local AS DATE) AS day FROM stats WHERE created_local IS NOT NULL),
+days AS (SELECT DISTINCT day FROM (SELECT day FROM visits UNION ALL SELECT day FROM b) WHERE day IS NOT NULL),
+first AS (SELECT customer_id, min(day) AS day FROM b WHERE paid AND customer_id IS NOT NULL GROUP BY 1),
+sold AS (SELECT day, {_int('x.product_id')} AS product_id, coalesce(sum(CAST({_Q} AS BIGINT) * {_P}), 0) AS value
+         FROM (SELECT day, unnest(items) AS x FROM b WHERE paid) GROUP BY ALL)
+SELECT d.day, (SELECT count(DISTINCT session_id) FROM visits v WHERE v.day = d.day) AS sessions,
+       (SELECT count(DISTINCT booking_id) FROM b WHERE b.day = d.day AND paid) AS orders,
+       (SELECT count(DISTINCT booking_id) FROM b WHERE b.day = d.day AND payment_status = 'Failed') AS failed,
+       (SELECT count(DISTINCT customer_id) FROM b WHERE b.day = d.day AND paid) AS buyers,
+       (SELECT count(*) FROM first f WHERE f.day = d.day) AS new_buyers,
+       (SELECT CAST(coalesce(sum(items_value), 0) AS BIGINT) FROM b WHERE b.day = d.day AND paid) AS revenue,
+       (SELECT CAST(coalesce(sum(items_value), 0) AS BIGINT) FROM b WHERE b.day BETWEEN d.day - 6 AND d.day AND paid) AS revenue_7d,
+       (SELECT arg_min(product_id, (-value, product_id)) FROM sold s WHERE s.day = d.day AND product_id IS NOT NULL) AS top_product_id
+FROM days d"""
+
+REFERENCE_SQL.update({
+    "also_bought": ALSO_BOUGHT,
+    "daily_business_report": DAILY_BUSINESS_REPORT,
+})
