@@ -332,11 +332,13 @@ def score_texts(docs: DataFrame, learn: str = "learn", key: str = "doc_id") -> D
         together = answers.where("chunk IS NOT NULL").unionByName(rows.mapInArrow(send_texts, _CHUNK))
         return together.repartition(shards, "chunk").sortWithinPartitions("chunk", "shard")
 
-    answers = None
+    answers, member = None, np.eye(CLASSES, dtype=np.int64)[start]
     for _ in range(SWEEPS):
-        sent = written(rows.mapInArrow(send_neighbours(first_labels), _CHUNK) if answers is None
-                       else with_answers(answers).mapInArrow(send_neighbours(answered), _CHUNK))
-        table = total_of(sent, CLASSES * CLASSES).reshape(CLASSES, CLASSES)
+        if answers is None:  # the pairs of classes follow from the items, so the chunks' words can go straight to their shards
+            sent, table = rows.mapInArrow(send_neighbours(first_labels), _CHUNK), member.T @ pairs @ member
+        else:
+            sent = written(with_answers(answers).mapInArrow(send_neighbours(answered), _CHUNK))
+            table = total_of(sent, CLASSES * CLASSES).reshape(CLASSES, CLASSES)
         answers = written(sent.where("chunk IS NOT NULL").repartition(shards, "shard").mapInArrow(exchange_words(table), _CHUNK))
     class_tokens = total_of(answers, CLASSES)
     class_tokens[end_class] += texts_learned
