@@ -5,9 +5,9 @@ window with the words that follow it, up to the longest phrase, padded where a
 piece of text ends. Only these longest windows are counted; Spark's ROLLUP then
 sums them over ever shorter prefixes, which gives the count of each shorter phrase.
 
-Most windows are unique, so they are cut short first wherever two neighbouring
-words stand together too rarely for any phrase to hold them. Such pairs are known
-from a table of bits, in which a rare pair may pass for a frequent one: that costs
+Most windows are unique, so they are cut short first wherever two or three words in
+a row stand together too rarely for any phrase to hold them. Such runs are known
+from tables of bits, in which a rare run may pass for a frequent one: that costs
 a few rows and changes no count of a frequent phrase.
 """
 
@@ -27,36 +27,48 @@ from shoplake.llm.words import Words, byte_set, gather, mix, text_blocks
 PIECE_ENDS = byte_set(b".,;:!?\x0A\x0B\x0C\x0D")
 _WORD_BYTES = ~(PIECE_ENDS | byte_set(b" \t"))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_TOGETHER = 8  # blocks whose pairs are counted at once
+_TOGETHER = 8  # blocks whose runs are counted at once
 
 
-class _Neighbours:
-    """The words of a block of texts with the hash of each word and its follower, where a piece holds both."""
+class _Runs:
+    """The words of a block of texts, and which runs of two and three words a frequent phrase may hold."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray):
         self.data = np.frombuffer(data.tobytes().lower(), dtype=np.uint8)  # changes ASCII letters alone
         self.words = Words(self.data, offsets, word_bytes=_WORD_BYTES)
-        start, self.hash = self.words.start, self.words.hash
+        self.hash, start = self.words.hash, self.words.start
         self.text = np.repeat(np.arange(len(offsets) - 1), np.diff(self.words.bounds))
         piece = np.searchsorted(np.flatnonzero(PIECE_ENDS[self.data]), start)
         self.joined = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
         self.seed = seeds[self.text]
-        self.pair = mix((self.hash[:-1] * _BASE + self.hash[1:]) ^ self.seed[:-1])
 
+    def of_size(self, size: int, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of the run from each word on, and whether one piece holds it and no table of shorter runs rules it out."""
+        runs, good = self.hash ^ self.seed, np.ones(len(self.hash), dtype=bool)
+        for k in range(2, size + 1):
+            runs, good = mix(runs[:-1] * _BASE + self.hash[k - 1:]), good[:-1] & good[1:] & self.joined[k - 2:]
+            if k <= len(tables) + 1:
+                good[good] = may_hold(tables[k - 2], runs[good])
+        return runs, good
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Neighbours]]:
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Runs]]:
     for batch in batches:
         seeds = batch.column("seed").to_numpy().view(np.uint64)
         for row, data, offsets in text_blocks(batch.column("text")):
             n = len(offsets) - 1
-            yield batch.column("lang").slice(row, n), _Neighbours(data, offsets, seeds[row:row + n])
+            yield batch.column("lang").slice(row, n), _Runs(data, offsets, seeds[row:row + n])
+
 
+def _counted(size: int, tables: list[np.ndarray]):
+    """Runs of ``size`` words whose shorter runs may be frequent, with how often several blocks hold them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (block.of_size(size, tables) for _, block in _blocks(batches))
+        while found := [runs[good] for runs, good in itertools.islice(blocks, _TOGETHER)]:
+            runs, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], names=["run", "n"])
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = _blocks(batches)
-    while pairs := [block.pair[block.joined] for _, block in itertools.islice(blocks, _TOGETHER)]:
-        pair, n = np.unique(np.concatenate(pairs), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], names=["pair", "n"])
+    return run
 
 
 def _strings(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
@@ -64,19 +76,21 @@ def _strings(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(size), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(gather(data, start, size))))
 
 
-def _windows(order: int, frequent: np.ndarray):
+def _windows(order: int, tables: list[np.ndarray]):
     """Count the distinct windows of every block of texts; words past a window's end are empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, block in _blocks(batches):
             n = len(block.hash)
             if not n:
                 continue
-            linked = np.zeros(n + order, dtype=bool)
-            linked[:n - 1] = block.joined
-            linked[:n - 1][block.joined] = may_hold(frequent, block.pair[block.joined])
+            linked = np.zeros((len(tables), n + order), dtype=bool)  # by the first word of two, of three
+            for k in range(len(tables)):
+                good = block.of_size(k + 2, tables)[1]
+                linked[k, :len(good)] = good
             size, within, key = np.ones(n, np.int64), np.ones(n, dtype=bool), mix(block.hash ^ block.seed)
             for j in range(1, order):
-                within &= linked[j - 1:j - 1 + n]
+                for k in range(min(j, len(tables))):  # the runs that end with this word
+                    within &= linked[k, j - 1 - k:j - 1 - k + n]
                 size += within
                 key *= _BASE
                 key[:n - j][within[:n - j]] += block.hash[j:][within[:n - j]]
@@ -97,10 +111,13 @@ def count_phrases(docs: DataFrame, order: int, least: int) -> DataFrame:
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
-    # the tasks have added up what they could, so the rows go to their groups without another try
-    pairs = texts.mapInArrow(_pairs, "pair long, n long").repartition("pair").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    tables = []
+    for size in range(2, min(order, 3) + 1):
+        # the tasks have added up what they could, so the rows go to their groups without another try
+        runs = texts.mapInArrow(_counted(size, tables), "run long, n long").repartition("run").groupBy("run").agg(F.sum("n").alias("n"))
+        tables = [*tables, bit_table(runs.where(F.col("n") >= least), "run")]
     names = [f"w{j}" for j in range(order)]
-    windows = texts.mapInArrow(_windows(order, bit_table(pairs, "pair")),
+    windows = texts.mapInArrow(_windows(order, tables),
                                f"lang string, {', '.join(f'{w} string' for w in names)}, n long")
     # a bit of the grouping id is set for every column that a row sums over
     size = (F.lit(order) - F.bit_count(F.grouping_id())).cast("int")
