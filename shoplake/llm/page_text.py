@@ -27,7 +27,7 @@ from shoplake.llm.storage import written
 from shoplake.llm.url_filter import host_and_path
 
 #: Elements whose content is never shown as text.
-HIDDEN = "script style template noscript svg head title textarea select iframe object"
+HIDDEN = "script style template noscript svg title textarea select iframe object".split()
 #: Elements that end a block of text without being branches of their own.
 TEXT_LEVEL = "p h1 h2 h3 h4 h5 h6 li dt dd td th tr tbody thead table pre blockquote figcaption caption hr".split()
 #: Elements inside a line of text.
@@ -38,17 +38,37 @@ ASIDE_NAMES = re.compile(r"(^|[/.\-_ ])(nav|menu|header|footer|aside|sidebar|for
                          r"notice|consent|popup|comments?|replies|related|share|social|breadcrumbs?)($|[/.\-_ ])", re.I)
 ARTICLE_NAMES = re.compile(r"(^|/)(article|main)($|[/.])", re.I)
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(" + HIDDEN.replace(" ", "|") + r")\b[^>]*>.*?(?:</\1\s*>|$)"
-                    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$)|<[!?/][^>]*(?:>|$)|([^<]+|<)", re.S | re.I)
+#: A quoted value may hold ">".
+_ATTRIBUTES = r"""((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)"""
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)" + _ATTRIBUTES + r"(?:>|$)|<[!?/][^>]*(?:>|$)|([^<]+|<)", re.S)
+_END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in HIDDEN}
+_CHOICES = re.compile(r"(?:[^<]+|</?(?:option|optgroup|span|img)\b[^>]*>)*+(?:</select\b[^>]*>)?", re.I)
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?\s*([a-zA-Z][a-zA-Z_\-]*)""", re.I)
 _VOID = {"br", "img", "hr", "input", "wbr", "meta", "link", "col", "source", "area", "base", "embed"}
-_INLINE, _TEXT = set(INLINE), set(TEXT_LEVEL)
+_INLINE, _TEXT, _HIDDEN = set(INLINE), set(TEXT_LEVEL), set(HIDDEN)
+
+
+def _after_hidden(page: str, tag: str, at: int, unclosed: set[str]) -> int:
+    """Where a hidden element ends whose start tag ends ``at``; ``unclosed`` are those without an end tag from here on.
+
+    Without its end tag, an element hides no more than the text up to the next tag, and a list of
+    choices no more than those. Only a script runs to the end of the page, as it may hold anything.
+    """
+    if tag == "select":
+        return _CHOICES.match(page, at).end()
+    end = None if tag in unclosed else _END_TAGS[tag].search(page, at)
+    if end:
+        return end.end()
+    unclosed.add(tag)
+    following = page.find("<", at)
+    return len(page) if tag == "script" or following < 0 else following
 
 
 def read_page(page: str) -> tuple[list[tuple[str, str]], dict[str, str]]:
     """A page's text blocks in order as (branch, text), and each branch's sequence of children."""
     blocks, styles = [], {"": []}
     stack, branch, pieces = [], "", []
+    at, unclosed = 0, set()
 
     def flush():
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -56,29 +76,35 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], dict[str, str]]:
             blocks.append((branch, text))
         pieces.clear()
 
-    for m in _TOKEN.finditer(page):
-        text = m[5]
+    while at < len(page):
+        m = _TOKEN.match(page, at)
+        at = m.end()
+        closing, tag, attributes, text = m.groups()
         if text is not None:
             pieces.append(text)
             continue
-        tag = (m[3] or "").lower()
         if not tag:
             continue
+        tag = tag.lower()
+        if tag in _HIDDEN:
+            if not closing and not (tag == "svg" and attributes.endswith("/")):
+                at = _after_hidden(page, tag, at, unclosed)
+            continue
         if tag in _INLINE:
             if tag in ("br", "img", "input"):
                 pieces.append(" ")
             continue
         flush()
         if tag in _TEXT:
-            if not m[2]:
+            if not closing:
                 styles[branch].append(tag)
             continue
-        if m[2]:
+        if closing:
             if any(name == tag for name, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag not in _VOID and tag not in ("html", "body") and not m[4].endswith("/"):
-            name = _CLASS.search(m[4])
+        elif tag not in _VOID and tag not in ("html", "head", "body") and not attributes.endswith("/"):
+            name = _CLASS.search(attributes)
             label = f"{tag}.{name[1].lower()}" if name else tag
             styles[branch].append(label)
             stack.append((tag, label))
