@@ -25,7 +25,7 @@ from shoplake.llm.words import text_blocks
 from shoplake.operators.dense_ids import dense_ids
 
 SEQUENCE = 4096
-QUANTUM = 512
+QUANTUM = 128
 END_OF_TEXT = 2
 _QUEUED = "part int, source string, doc_id long, ids binary, queued long"
 _PIECES = "source string, quantum long, at long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long"

@@ -9,6 +9,7 @@ tiktoken, which knows no word ends; a zero byte after every piece stands for the
 import json
 import re
 import unicodedata
+from functools import cached_property
 
 import numpy as np
 import regex
@@ -31,11 +32,12 @@ def _byte_letters() -> dict[str, int]:
 
 
 class WordEncoder:
-    """Encodes blocks of texts to unsigned 16-bit ids, without special tokens."""
+    """Encodes blocks of texts to unsigned 16-bit ids. Special tokens are not added; those that a text spells out are kept."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            stored = json.load(file)
+        vocabulary, self._special = stored["model"]["vocab"], [t["content"] for t in stored["added_tokens"]]
         letters, ranks = _byte_letters(), {}
         for token, rank in vocabulary.items():
             body = token.removesuffix("</w>")
@@ -46,6 +48,10 @@ class WordEncoder:
         self._bpe = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         self._path = path
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words in a row, and how many each has. No word may hold a zero byte."""
         text = "\n".join(words) + "\n"
@@ -58,9 +64,8 @@ class WordEncoder:
         return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
 
     def _encode_odd(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = Tokenizer.from_file(self._path)
-        plain.encode_special_tokens = True
-        found = [np.array(e.ids, dtype=np.uint16) for e in plain.encode_batch(words, add_special_tokens=False)]
+        """The same for words that hold a zero byte or a special token."""
+        found = [np.array(e.ids, dtype=np.uint16) for e in self._library.encode_batch(words, add_special_tokens=False)]
         return np.concatenate(found), np.array([len(f) for f in found])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +76,8 @@ class WordEncoder:
         _, first, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
         raw = data.tobytes()
         words = [raw[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())]
-        kinds = np.array([2 if "\0" in w else 0 if w.isascii() else 1 for w in words])
+        odd = ["\0", *self._special]
+        kinds = np.array([2 if any(o in w for o in odd) else 0 if w.isascii() else 1 for w in words])
         ids, sizes = [], np.zeros(len(words), dtype=np.int64)
         for kind, encode in enumerate((self._encode_words, self._encode_words, self._encode_odd)):
             own = np.flatnonzero(kinds == kind)
