@@ -246,18 +246,19 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, partners: int = 3) ->
 
 def keep_one(docs: DataFrame, percent: int = PERCENT, partners: int = 3) -> DataFrame:
     """``docs`` with one row of every component, that of the smallest id, and all rows without words."""
-    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST))
-    chosen = (_labelled(docs, percent, partners).where("n_shingles > 0").withColumn("_id", number)
-              .groupBy("component").agg(F.min(F.struct("_id", "set_id")).alias("one"))
-              .select("one._id", F.col("one.set_id").alias("_set")))
-    at, names = docs.columns.index("text"), [*docs.columns, "_set"]
+    chosen = (_labelled(docs, percent, partners).where("n_shingles > 0")
+              .groupBy("component").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(_LOWEST)).alias("id"), "set_id")).alias("one"))
+              .select("one.*"))
+    # the row stays in one column, so its names cannot clash with others
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST)).alias("id"))
+    at = docs.columns.index("text")
 
     def add_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [_set_id(s) if len(s) else None for _, data, offsets in text_blocks(batch.column(at))
+            ids = [_set_id(s) if len(s) else None for _, data, offsets in text_blocks(batch.column(0).field(at))
                    for s in Words(data, offsets, lower=True).shingle_sets(SHINGLE)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.int64())], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.int64())], names=["row", "id", "set_id"])
 
-    rows = docs.mapInArrow(add_set, StructType([*docs.schema, StructField("_set", LongType())])).withColumn("_id", number)
-    kept = rows.join(chosen, ["_id", "_set"]).dropDuplicates(["_id", "_set"])
-    return kept.select(*docs.columns).unionByName(rows.where("_set IS NULL").select(*docs.columns))
+    rows = rows.mapInArrow(add_set, StructType([*rows.schema, StructField("set_id", LongType())]))
+    kept = rows.join(chosen, ["id", "set_id"]).dropDuplicates(["id", "set_id"])
+    return kept.select("row.*").unionByName(rows.where("set_id IS NULL").select("row.*"))

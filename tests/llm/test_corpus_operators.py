@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from shoplake.llm import (byte_bpe, class_model, compression_rules, edits, packing, page_text, repeated_passages,
-                          similar_texts, toxicity, url_filter)
+                          similar_texts, toxicity, url_filter, word_bpe)
 
 random.seed(5)
 LETTERS = [random.choice("abcdefg") + random.choice("aeiou") + random.choice("klmn é") for _ in range(300)]
@@ -253,6 +253,54 @@ def test_page_text_keeps_lists_figures_and_rare_layouts(spark):
     assert got == want | {60: ""}
 
 
+def test_page_text_survives_broken_markup(spark):
+    # made up for the test: the same article behind markup that browsers accept
+    article = '<article title="a > b" class=story><p>{0}</p></article>'
+    shells = ["<html><head><title>t</title><style>p{{}}</style><body>" + article,  # no </head>
+              "<form><select><option>One<option selected>Two</form>" + article + "<select><option>x</select>",
+              "<title>t<body>" + article + "<script>if (a<b) '<p>no</p>'",
+              "<nav><a href='/?a>b'>Home</a></nav><svg/>" + article + "<textarea>no</textarea>",
+              article + "<iframe src=x>", "<HEAD><TITLE>t</TITLE></HEAD><noscript><p>no</p></noscript>" + article]
+    rows = [(i, "http://h.test/", s.format(f"{PROSE[i % 4]} {i}")) for i, s in enumerate(shells)]
+    got = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{' '.join(PROSE[i % 4].split())} {i}" for i in range(len(shells))}
+
+
+def test_page_text_needs_no_telling_names(spark):
+    # made up for the test: class names that say nothing
+    page = "<div class=qa><ul><li>Home<li>News<li>Contact us</ul></div><div class=qb><p>{}</p></div><div class=qc>All rights reserved</div>"
+    rows = [(i, "http://h.test/", page.format(f"{PROSE[i % 4]} {i}")) for i in range(12)]
+    got = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{' '.join(PROSE[i % 4].split())} {i}" for i in range(12)}
+
+
+def test_special_tokens_in_texts_are_encoded_like_the_library(vocabularies):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(vocabularies, "word_bpe_49k.json")
+    texts = ["a <|endoftext|> b", "x<|endoftext|>y<|startoftext|>", "<|ENDOFTEXT|> <|end", "zero\0byte", "plain"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    ids, bounds = word_bpe.WordEncoder(path).encode(data, np.cumsum([0, *map(len, texts)]))
+    library = Tokenizer.from_file(path)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_every_sequence_holds_the_mixture(spark, vocabularies):
+    # made up for the test: five sources, one of them with half of all words
+    rows = [(i, " ".join(random.choice(LETTERS) for _ in range(300)), "big" if i % 2 else f"s{i % 8}") for i in range(400)]
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                          os.path.join(vocabularies, "word_bpe_49k.json")).collect()
+    total, size = collections.Counter(), collections.defaultdict(collections.Counter)
+    for r in packed:
+        total[r.source] += r.length
+        size[r.sequence_id][r.source] += r.length
+    for sequence in range(max(size)):  # the last one is what remains
+        for source, n in total.items():
+            assert abs(size[sequence][source] / 4096 - n / total.total()) <= 2 * packing.QUANTUM / 4096
+
+
 @pytest.mark.parametrize("run", [similar_texts.group_similar, repeated_passages.cut_repeats, compression_rules.judge_quality,
                                  edits.compare_with_edits])
 def test_empty_tables(docs, run):
