@@ -1,7 +1,10 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes (session, documents, folder of the other tables) and returns
-the documents it keeps; the last returns packed sequences.
+the documents it keeps; the last returns packed sequences. Null texts count as
+empty and go in the first stage, as do all with too few words. Repeated rows are
+copies of one document. An empty table gives an empty result. Other columns of the
+documents stay as they are, whatever their names.
 """
 
 import os
@@ -33,9 +36,10 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 400 bytes that stand more than once out of the documents."""
-    others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    cut = repeated_passages.cut_repeats(docs, columns=others, as_text=True)
-    return cut.withColumnRenamed("kept", "text").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    # in one column, so that their names cannot clash with those of the result
+    cut = repeated_passages.cut_repeats(docs.select(F.struct(*others).alias("others"), "text"), columns=("others",), as_text=True)
+    return cut.select("others.*", F.col("kept").alias("text"), F.length(F.col("kept")).cast("long").alias("n_chars")).select(*docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
