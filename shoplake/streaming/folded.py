@@ -54,6 +54,14 @@ class FoldedStream:
         return path
 
 
+def first_rows(rows: DataFrame, key: str, rank: list[str]) -> DataFrame:
+    """The first row of every non-null key by ``rank``; rows equal in rank are told apart by their other columns."""
+    others = [c for c in rows.columns if c != key and c not in rank]
+    row = F.min(F.struct(*rank, *others)).alias("_row")
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(row).select(
+        *[key if c == key else F.col(f"_row.{c}").alias(c) for c in rows.columns])
+
+
 class FirstRows(FoldedStream):
     """One row for every key: the first by ``rank`` among all rows that ever arrived, in whatever order."""
 
@@ -62,11 +70,7 @@ class FirstRows(FoldedStream):
         self.key, self.rank = key, rank
 
     def first(self, rows: DataFrame) -> DataFrame:
-        """The first row of every non-null key; rows equal in rank are told apart by their other columns."""
-        others = [c for c in rows.columns if c != self.key and c not in self.rank]
-        row = F.min(F.struct(*self.rank, *others)).alias("_row")
-        return rows.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(row).select(
-            *[self.key if c == self.key else F.col(f"_row.{c}").alias(c) for c in rows.columns])
+        return first_rows(rows, self.key, self.rank)
 
     def add(self, rows: DataFrame, name: str) -> None:
         super().add(self.first(rows), name)

@@ -16,7 +16,7 @@ from shoplake.schemas import CLICK_ACTIVITY, CLICK_COLUMNS, CLICK_LOG
 from shoplake.sources.csv import read_csv_export
 from shoplake.sources.topic import read_topic
 from shoplake.sources.warehouse import Warehouse
-from shoplake.streaming.folded import FirstRows
+from shoplake.streaming.folded import FirstRows, first_rows
 from shoplake.streaming.ingest import start_file_sink, wait_until_drained
 
 TABLE = "click_history"
@@ -26,15 +26,23 @@ _RANK = ["source", "timestamp", "partition", "offset"]
 def _log_stream(spark: SparkSession, csv_folder: str, files_at_once: int) -> DataFrame:
     """Events of the CSV log; a line with surplus fields keeps its event."""
     text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in CLICK_LOG.fields])
-    lines = read_csv_export(spark, csv_folder, text, multi_line=True, files_at_once=files_at_once)
+    return _log_events(read_csv_export(spark, csv_folder, text, multi_line=True, files_at_once=files_at_once))
+
+
+def _log_events(lines: DataFrame) -> DataFrame:
     place = [F.lit(None).cast(t).alias(c) for c, t in zip(_RANK[1:], ("timestamp", "int", "long"))]
     return flatten_clicks(lines).select(F.lit(0).alias("source"), *place, *CLICK_COLUMNS)
 
 
-def _topic_stream(messages: DataFrame) -> DataFrame:
+def _topic_events(messages: DataFrame) -> DataFrame:
     return decode_clicks(messages, keep=_RANK[1:]).select(F.lit(1).alias("source"), *_RANK[1:], *CLICK_COLUMNS)
 
 
+def merged_clicks(log: DataFrame, messages: DataFrame) -> DataFrame:
+    """The same table computed at once from both sources, for reports that don't keep it up to date."""
+    return first_rows(_log_events(log).unionByName(_topic_events(messages)), "event_id", _RANK).select(*CLICK_COLUMNS)
+
+
 def history_table(spark: SparkSession, warehouse: Warehouse = None) -> FirstRows:
     return FirstRows(spark, (warehouse or Warehouse(spark)).base("stream", TABLE), "event_id", _RANK)
 
@@ -51,7 +59,7 @@ def update_history(spark: SparkSession, csv_folder: str, topic_location: str, wa
             events = _log_stream(spark, csv_folder, files_at_once)
         else:
             messages = read_topic(spark, topic_location, bootstrap, streaming=True, max_files_per_trigger=files_at_once)
-            events = _topic_stream(messages)
+            events = _topic_events(messages)
         queries = [events.writeStream.foreachBatch(lambda rows, batch, s=source: table.add(rows, f"{s}-{batch}"))
                    .option("checkpointLocation", f"{table.path}/_checkpoints/{source}").trigger(availableNow=True).start()]
         if source == "topic":
