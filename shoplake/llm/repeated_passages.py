@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType)
 
+from shoplake.llm.hot_keys import join_spread
 from shoplake.llm.storage import written
 from shoplake.llm.words import mix, span_hashes, text_blocks
 
@@ -157,29 +158,45 @@ def _covered(length: int):
     return run
 
 
+def _repeated(groups: DataFrame) -> DataFrame:
+    """Ranks that more than one group has, and how many have them."""
+    return written(groups.groupBy("parent", "core").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+
+
 def _decide(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ranked groups into those repeated as a whole and those to rank again; the others are unique."""
     rank = ["parent", "core"]
-    shared = groups.groupBy(*rank).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*rank)
-    left = written(groups.join(shared, rank))
+    left = written(join_spread(groups, _repeated(groups), rank))
     covers = written(left.groupBy(*rank, "cover").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "home", "first", "last", "anchor")).alias("one")))
-    whole = left.join(covers.where("n > 1").select(*rank, "cover"), [*rank, "cover"]).select("key", "first", "last")
+    twice = covers.where("n > 1").select(*rank, "cover", "n")
+    whole = join_spread(left, twice, [*rank, "cover"]).select("key", "first", "last")
     # where some group has a cover of its own, one group stands for each cover
-    edges = covers.where("n = 1").select(*rank).distinct()
-    again = covers.join(edges, rank, "left_semi").select(F.col("core").alias("parent"), "one.*")
+    edges = written(covers.groupBy(*rank).agg(F.count(F.lit(1)).alias("n"), F.min("n").alias("fewest"))
+                    .where("fewest = 1").select(*rank, "n"))
+    again = join_spread(covers.drop("n"), edges, rank).select(F.col("core").alias("parent"), "one.*")
     return whole.distinct(), again
 
 
-def repeated_starts(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """(key, first, last): ranges of starts of repeated windows, under the content key of their text."""
-    texts = docs.select(F.coalesce(text, F.lit("")).alias("text"))
+def _one_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first copy of every text in a partition."""
+    seen = set()
+    for batch in batches:
+        new = [key not in seen and not seen.add(key) for key in batch.column(0).to_pylist()]
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
+def repeated_starts(texts: DataFrame, packed: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(key, first, last): ranges of starts of repeated windows, under the content key of their text.
+
+    ``texts`` has the column ``text``; ``packed`` the same texts in compressed form, with their keys.
+    """
     widest, middle = (max(1, length // 3 if w > length // 3 else w) for w in BANDS)
     whole, again = _decide(texts.mapInArrow(_group_texts(length, widest), _GROUPS))
-    packed = texts.select(F.lit(0).alias("row"), "text").mapInArrow(_packed, "row int, key binary, packed binary")
     by_text = again.groupBy("key").agg(F.collect_set(F.struct("parent", "first", "last", "anchor")).alias("groups"))
     # equal texts have equal keys: any one of them will do
-    homes = written(packed.select("key", "packed").join(by_text, "key").dropDuplicates(["key"]).mapInArrow(
+    copies = packed.select("key", "packed").mapInArrow(_one_copy, "key binary, packed binary")
+    homes = written(copies.join(by_text, "key").dropDuplicates(["key"]).mapInArrow(
         _covered(length), "key binary, parent long, first int, last int, anchor int, cover binary"))
     narrow = homes.select("key", F.col("first").alias("home"), "parent", "first", "last", "anchor",
                           F.col("first").alias("start"), "cover")
@@ -188,8 +205,7 @@ def repeated_starts(docs: DataFrame, text: str = "text", length: int = LENGTH) -
                         .dropDuplicates(["key", "home"]), ["key", "home"])
     ranked = written(single.select("key", "home", "parent", "first", "last", "anchor", "start", "cover")
                      .mapInArrow(_group_again(length, 1), _GROUPS))
-    windows_twice = ranked.groupBy("parent", "core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("parent", "core")
-    edge = ranked.join(windows_twice, ["parent", "core"]).select("key", "first", "last")
+    edge = join_spread(ranked, _repeated(ranked), ["parent", "core"]).select("key", "first", "last")
     return whole.unionByName(wholes).unionByName(edge)
 
 
@@ -203,11 +219,13 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, columns: tuple[str, ...]
     else goes, the first copy included. Null and short texts have nothing to
     remove. Equal texts, with equal ids or not, are copies of one another.
     """
-    spans = repeated_starts(docs, "text", length).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
     rows = docs.select(F.struct(*columns).alias("row"), "text")
     row_type = rows.schema["row"].dataType
-    packed = rows.mapInArrow(_packed, StructType([StructField("row", row_type), StructField("key", BinaryType()),
-                                                  StructField("packed", BinaryType())]))
+    packed = written(rows.mapInArrow(_packed, StructType([StructField("row", row_type), StructField("key", BinaryType()),
+                                                          StructField("packed", BinaryType())])))
+    starts = repeated_starts(docs.select("text"), packed, length).groupBy("key").agg(
+        F.collect_list(F.struct("first", "last")).alias("starts"))
+    starts = written(starts.join(packed.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
@@ -234,5 +252,5 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, columns: tuple[str, ...]
     span_type = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
     schema = StructType([StructField("row", row_type), StructField("kept", StringType() if as_text else BinaryType()),
                          StructField("n_bytes", LongType()), StructField("spans", span_type)])
-    return packed.join(spans, "key", "left").select("row", "packed", "starts").mapInArrow(cut, schema).select(
+    return join_spread(packed, starts, ["key"], "left").select("row", "packed", "starts").mapInArrow(cut, schema).select(
         "row.*", "kept", "n_bytes", "spans")
