@@ -22,11 +22,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplake.llm.components import connected
+from shoplake.llm.hot_keys import join_spread
 from shoplake.llm.storage import written
 from shoplake.llm.words import Words, gather, mix, text_blocks
 
@@ -124,9 +125,9 @@ def _compare_blocks(percent: int):
         unpacker, here, sets, index = zstandard.ZstdDecompressor(), None, [], None
         for batch in batches:
             found = []
-            for cluster, block, asks, set_id, component, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                if (cluster, block) != here:
-                    here, sets, index = (cluster, block), [], None
+            for cluster, block, part, asks, set_id, component, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                if (cluster, block, part) != here:
+                    here, sets, index = (cluster, block, part), [], None
                 tokens = _tokens(packed, unpacker)
                 if not asks:
                     sets.append((set_id, component, tokens))
@@ -178,13 +179,24 @@ def _open_links(placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     members = (left.groupBy("set_id", "component").agg(F.max("asks").alias("asks"))
                .join(clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "set_id"))
     members = written(members)
-    blocks = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    held = members.join(blocks, "cluster").join(texts.select("set_id", "packed"), "set_id")
-    own = held.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")).withColumn("asks", F.lit(False))
-    asking = held.where("asks").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["cluster", "block", "asks", "set_id", "component", "packed"]
-    return written(own.select(*columns).unionByName(asking.select(*columns)).repartition("cluster", "block")
-                   .sortWithinPartitions("cluster", "block", "asks").mapInArrow(_compare_blocks(percent), "a long, b long"))
+    # every block meets every part of the texts that ask, each pair in a task of its own
+    blocks = written(members.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
+        F.greatest(F.ceil(F.count_if("asks") / BLOCK), F.lit(1)).cast("int").alias("parts")))
+    held = join_spread(members, blocks, ["cluster"]).join(texts.select("set_id", "packed"), "set_id")
+
+    def one_of(n: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
+
+    def all_of(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    place = ["cluster", "block", "part"]
+    columns = [*place, "asks", "set_id", "component", "packed"]
+    own = held.withColumn("block", one_of("blocks")).withColumn("part", all_of("parts")).withColumn("asks", F.lit(False))
+    asking = held.where("asks").withColumn("part", one_of("parts")).withColumn("block", all_of("blocks"))
+    return written(own.select(*columns).unionByName(asking.select(*columns)).repartition(*place)
+                   .sortWithinPartitions(*place, "asks").mapInArrow(_compare_blocks(percent), "a long, b long"))
 
 
 def _labelled(docs: DataFrame, percent: int, partners: int) -> DataFrame:
