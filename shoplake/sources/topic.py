@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.config import CLICK_TOPIC
 from shoplake.schemas import TOPIC_MESSAGES
-from shoplake.sources.warehouse import latest_version, list_dirs, new_version_name, path_exists
+from shoplake.sources.warehouse import is_file, latest_version, list_dirs, new_version_name
 
 _FIRST = "publish=000000"
 
@@ -33,7 +33,7 @@ def read_topic(spark: SparkSession, location: str, bootstrap: str = None, topic:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         folder, name = location.rstrip("/").rsplit("/", 1)
-        if name.endswith(".parquet") and not list_dirs(spark, location) and path_exists(spark, location):
+        if is_file(spark, location):
             # a single exported file: watch its folder for that file name
             return reader.option("pathGlobFilter", name).parquet(folder)
         return reader.parquet(location)

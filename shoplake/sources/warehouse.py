@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, not a folder of them."""
+    fs, p = _jfs(spark, path)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).isFile()
+
+
 def new_version_name() -> str:
     """A version folder name that sorts by creation time."""
     now = time.time_ns()  # one reading, so names of different seconds never mix

@@ -187,3 +187,17 @@ def test_first_row_of_a_key_has_nulls_last(spark):
     from shoplake.operators.integrity import one_per_key
     rows = [(1, None, "a"), (1, "b", "z"), (1, "b", None), (2, None, None), (None, "a", "a"), (2, None, "é"), (2, None, "z")]
     assert sorted(map(tuple, one_per_key(spark.createDataFrame(rows, "k int, a string, b string"), "k").collect())) == [(1, "b", "z"), (2, None, "z")]
+
+
+def _topic_folder(spark, small, folder):
+    """A topic exported as a folder of several files, beside links to the other exports."""
+    import os
+    for name in ("product_feed", "shopper_feed", "booking_feed"):
+        os.symlink(f"{small}/{name}.parquet", f"{folder}/{name}.parquet")
+    feeds.click_messages(spark, small).repartition(3).write.parquet(f"{folder}/click_messages.parquet")
+    return folder
+
+
+def test_dedup_reads_a_topic_of_several_files(spark, small, scratch_dir):
+    one, several = (stateful.click_stream_dedup(spark, d) for d in (small, _topic_folder(spark, small, scratch_dir)))
+    assert sorted(several.collect(), key=repr) == sorted(one.collect(), key=repr) != []
