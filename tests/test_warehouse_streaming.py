@@ -201,3 +201,8 @@ def _topic_folder(spark, small, folder):
 def test_dedup_reads_a_topic_of_several_files(spark, small, scratch_dir):
     one, several = (stateful.click_stream_dedup(spark, d) for d in (small, _topic_folder(spark, small, scratch_dir)))
     assert sorted(several.collect(), key=repr) == sorted(one.collect(), key=repr) != []
+
+
+def test_session_activity_reads_a_topic_of_several_files(spark, small, scratch_dir):
+    one, several = (stateful.click_stream_session_activity(spark, d) for d in (small, _topic_folder(spark, small, scratch_dir)))
+    assert sorted(several.collect(), key=repr) == sorted(one.collect(), key=repr) != []
