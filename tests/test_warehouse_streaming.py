@@ -206,3 +206,8 @@ def test_dedup_reads_a_topic_of_several_files(spark, small, scratch_dir):
 def test_session_activity_reads_a_topic_of_several_files(spark, small, scratch_dir):
     one, several = (stateful.click_stream_session_activity(spark, d) for d in (small, _topic_folder(spark, small, scratch_dir)))
     assert sorted(several.collect(), key=repr) == sorted(one.collect(), key=repr) != []
+
+
+def test_analyst_sql_sees_a_topic_of_several_files(spark, small, scratch_dir):
+    one, several = (refresh.warehouse_sql(spark, d).collect() for d in (small, _topic_folder(spark, small, scratch_dir)))
+    assert sorted(several, key=repr) == sorted(one, key=repr) and any(r.sessions for r in several)
