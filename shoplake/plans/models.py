@@ -10,7 +10,8 @@
   first booking; trained on sessions before a cut-off date.
 
 All fit with Spark ML's distributed optimizers; features are built with
-built-in column expressions.
+built-in column expressions. Fitting and scoring read the features many times,
+so those that come from the click log are stored first.
 """
 
 from pyspark.ml import Pipeline
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans import base
+from shoplake.session import checkpoint_dir
 from shoplake.sources import feeds
 
 _NUMERIC = ["n_items", "units_f", "log_value", "has_promo", "fee_f", "hour_sin", "hour_cos"]
@@ -134,7 +136,8 @@ def intent_pipeline(columns: list) -> Pipeline:
 
 def purchase_intent_model(spark: SparkSession, raw_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
     """Chance that a session ends in a booking, for sessions from the cut-off date on, from a model of earlier ones."""
-    sessions = sessions_before_booking(base.read_clicks(spark, raw_dir))
+    checkpoint_dir(spark)
+    sessions = sessions_before_booking(base.read_clicks(spark, raw_dir)).checkpoint()
     cut = F.lit(cutoff).cast("timestamp_ntz")
     model = intent_pipeline(sessions.columns[3:]).fit(sessions.where(F.col("first_event") < cut))
     return model.transform(sessions.where(F.col("first_event") >= cut)).select(

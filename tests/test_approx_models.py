@@ -79,3 +79,8 @@ def test_customer_segments_cover_every_buyer(spark, data_dir):
     assert seg.count() == buyers.count() == seg.select("customer_id").distinct().count()
     assert seg.where("segment < 0 or segment >= 4").count() == 0
     assert seg.select("segment").distinct().count() > 1
+
+
+def test_intent_model_reads_the_click_log_before_it_fits(spark, small):
+    scored = models.purchase_intent_model(spark, small)
+    assert scored.inputFiles() == [] and scored.count() > 0
