@@ -86,6 +86,8 @@ def customer_segments(spark: SparkSession, raw_dir: str, k: int = 5, as_of: str
     data = rfm.join(channel, "customer_id", "left").select(
         "customer_id", "recency_days", "frequency", "monetary",
         F.coalesce("web_share", F.lit(0.0)).alias("web_share"))
+    checkpoint_dir(spark)
+    data = data.checkpoint()
     vec = data.select("*", F.log1p(F.greatest(F.col("recency_days"), F.lit(0)).cast("double")).alias("r"),
                       F.log1p(F.col("frequency").cast("double")).alias("f"),
                       F.log1p(F.col("monetary").cast("double")).alias("m"))

@@ -84,3 +84,8 @@ def test_customer_segments_cover_every_buyer(spark, data_dir):
 def test_intent_model_reads_the_click_log_before_it_fits(spark, small):
     scored = models.purchase_intent_model(spark, small)
     assert scored.inputFiles() == [] and scored.count() > 0
+
+
+def test_segments_read_the_exports_before_they_fit(spark, small):
+    segments = models.customer_segments(spark, small)
+    assert segments.inputFiles() == [] and segments.count() > 0
