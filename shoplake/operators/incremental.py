@@ -7,8 +7,7 @@ Two strategies:
   empty UUID key). Changed rows at or below the mark are ignored. For random
   UUID keys this admits almost nothing; it is kept for loads that are
   defined by this rule.
-* ``new_keys``: keep incoming rows whose key is not stored yet (a left anti
-  join). Rerunning it appends nothing, and a series of loads equals one full
+* ``new_keys``: keep incoming rows whose key is not stored yet. Rerunning it appends nothing, and a series of loads equals one full
   load of the keys seen.
 
 The mark is a single aggregated value; it is applied as a literal filter so
@@ -20,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.config import ZERO_UUID
+from shoplake.session import checkpoint_dir
+
+#: So many new keys can be sent to every task.
+FEW_KEYS = 100_000
 
 
 def _is_integer(df: DataFrame, key: str) -> bool:
@@ -58,9 +61,17 @@ def above_mark(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def new_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Incoming rows whose key does not occur in the stored rows (rows with a null key are kept out)."""
-    stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct()
-    return incoming.where(F.col(key).isNotNull()).join(stored_keys, key, "left_anti").select(*incoming.columns)
+    """Incoming rows whose key does not occur in the stored rows (rows with a null key are kept out).
+
+    Only keys are exchanged to find the new ones. A daily load has few of them, so they
+    go to the rows; the rows are exchanged only when the new keys are many.
+    """
+    checkpoint_dir(incoming.sparkSession)
+    known = incoming.select(key, F.lit(0).alias("_stored")).unionByName(stored.select(key, F.lit(1).alias("_stored")))
+    fresh = (known.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_stored").alias("_stored"))
+             .where("_stored = 0").select(key).checkpoint())
+    few = fresh.count() <= FEW_KEYS
+    return incoming.join(F.broadcast(fresh) if few else fresh, key, "left_semi").select(*incoming.columns)
 
 
 def select_new(incoming: DataFrame, stored: DataFrame, key: str, strategy: str) -> DataFrame:

@@ -16,6 +16,7 @@ to them, then silver is rebuilt in full.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,9 +64,11 @@ def keyed_rows(warehouse: Warehouse, rows: DataFrame, table: str) -> DataFrame:
 
 
 def load_incremental(warehouse: Warehouse, incoming: DataFrame, table: str, strategy: str = None,
-                     keep_increment: bool = True) -> DataFrame:
+                     keep_increment: bool = True, clean: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Append the new rows of ``incoming`` to bronze ``table``; return all new rows, repeats included.
 
+    ``clean`` turns rows as exported into the table's rows. It runs on new rows alone, so it must keep their keys.
+
     With ``keep_increment`` the new rows are first written as a table version
     of their own, so they can be returned and reread after the append; without
     it they are appended straight from the selecting plan, which is safe
@@ -73,9 +76,9 @@ def load_incremental(warehouse: Warehouse, incoming: DataFrame, table: str, stra
     Then None is returned.
     """
     if not warehouse.exists("bronze", table):
-        warehouse.replace(incoming.limit(0), "bronze", table)
+        warehouse.replace(clean(incoming.limit(0)), "bronze", table)
     stored = warehouse.read("bronze", table)
-    new = incremental_rows(incoming, stored, table, strategy)
+    new = clean(incremental_rows(incoming, stored, table, strategy))
     if not keep_increment:
         warehouse.append(keyed_rows(warehouse, new, table), "bronze", table)
         return None

@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+from shoplake.operators.incremental import new_keys
 from shoplake.plans import approx, clicks, ingest, marts, quality, star
 
 
@@ -43,3 +44,15 @@ def test_dense_ids_have_no_single_partition_window_over_rows(spark, small):
     windows = [line for line in plan.splitlines() if "windowspecdefinition" in line]
     # the only global window is the running sum over the per-partition row counts
     assert windows and all("_part" in line for line in windows)
+
+
+def test_few_new_keys_go_to_the_rows(spark):
+    incoming = spark.range(50).selectExpr("cast(id as string) k", "repeat('x', 100) wide")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        new = new_keys(incoming, incoming.where("k < 40"), "k")
+        assert "Exchange hashpartitioning" not in new._jdf.queryExecution().toString()
+        assert sorted(r.k for r in new.collect()) == [str(i) for i in range(40, 50)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
