@@ -16,6 +16,8 @@ from shoplake.llm import compression_rules, packing, repeated_passages, similar_
 from shoplake.llm.storage import written
 
 TOXIC_FROM = 0.3
+#: A passage counts as repeated from this many words on, or from 400 bytes.
+PASSAGE_WORDS = 50
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,10 +37,11 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes that stand more than once out of the documents."""
+    """Cut passages of 50 words or 400 bytes that stand more than once out of the documents."""
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
     # in one column, so that their names cannot clash with those of the result
-    cut = repeated_passages.cut_repeats(docs.select(F.struct(*others).alias("others"), "text"), columns=("others",), as_text=True)
+    cut = repeated_passages.cut_repeats(docs.select(F.struct(*others).alias("others"), "text"), columns=("others",), as_text=True,
+                                        words=PASSAGE_WORDS)
     return cut.select("others.*", F.col("kept").alias("text"), F.length(F.col("kept")).cast("long").alias("n_chars")).select(*docs.columns)
 
 

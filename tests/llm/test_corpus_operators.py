@@ -134,6 +134,23 @@ def test_repeated_passages_match_all_windows(docs):
     assert collections.Counter((r.doc_id, bytes(r.kept)) for r in got) == want
 
 
+def test_repeated_passages_of_words_match_all_windows(docs):
+    length, words = 200, 7
+    texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
+    spans = [[m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", t)] for _, t in texts]
+    runs = [[tuple(t[a:b] for a, b in own[i:i + words]) for i in range(len(own) - words + 1)] for (_, t), own in zip(texts, spans)]
+    seen = collections.Counter(t[i:i + length] for _, t in texts for i in range(len(t) - length + 1))
+    seen_runs = collections.Counter(w for own in runs for w in own)
+    want, short = collections.Counter(), 0
+    for (key, text), own, found in zip(texts, spans, runs):
+        cut = {i + k for i in range(len(text) - length + 1) if seen[text[i:i + length]] > 1 for k in range(length)}
+        by_words = {k for i, w in enumerate(found) if seen_runs[w] > 1 for k in range(own[i][0], own[i + words - 1][1])}
+        short += len(by_words - cut)
+        want[key, bytes(b for i, b in enumerate(text) if i not in cut | by_words)] += 1
+    got = repeated_passages.cut_repeats(docs, length, words=words).collect()
+    assert short and collections.Counter((r.doc_id, bytes(r.kept)) for r in got) == want
+
+
 def test_byte_bpe_equals_library_and_round_trips(docs, vocabularies):
     import tiktoken
 

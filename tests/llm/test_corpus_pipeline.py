@@ -50,6 +50,16 @@ def test_stages_keep_columns_and_clean_documents(spark, tables):
     assert packed.select("doc_id").distinct().count() == len(kept["near copies"])
 
 
+def test_repeated_passages_of_short_words_are_cut(spark, tables):
+    """Made up for the test: 55 words that two documents share and that fill less than 400 bytes."""
+    shared = " ".join(own.choices([w for w in WORDS if len(w) < 6], k=55))
+    assert len(shared) < 400
+    texts = [f"{prose(90)} {shared} {prose(90)}" for _ in range(2)] + [prose(200)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in dict(corpus_pipeline.STAGES)["repeated passages"](spark, docs, tables[0]).collect()}
+    assert got == {i: t.replace(shared, "") for i, t in enumerate(texts)}
+
+
 def test_stages_take_empty_tables(spark, tables):
     folder, _ = tables
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 0")
