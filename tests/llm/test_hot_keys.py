@@ -40,3 +40,24 @@ def test_texts_meet_in_blocks_of_any_size(spark, monkeypatch):
     monkeypatch.setattr(similar_texts, "BLOCK", 7)
     assert sorted(map(tuple, similar_texts.group_similar(docs, partners=1).collect())) == whole
     assert {r[2] for r in whole} == {0}
+
+
+def test_a_crowd_that_quotes_one_line_is_taken_apart(spark, monkeypatch):
+    # made up: all texts quote one line, and only the last two are near copies
+    line = " ".join(f"line{i}" for i in range(12))
+    own = [" ".join(f"t{i}w{j}" for j in range(40)) for i in range(9)]
+    rows = [f"{line} {t}" for t in [*own, own[-1] + " more"]]
+    texts = written(spark.createDataFrame([(t,) for t in rows], "text string").mapInArrow(similar_texts._packed, "set_id long, packed binary"))
+    members = written(texts.select("set_id", F.col("set_id").alias("component"), F.lit(True).alias("asks"), F.lit(0).cast("long").alias("cluster")))
+    assert similar_texts._thinned(members, texts, 75).count() == 10
+    monkeypatch.setattr(similar_texts, "CROWD", 5)
+    assert similar_texts._thinned(members, texts, 75).count() == 2
+
+
+def test_crowds_keep_every_link(spark, monkeypatch):
+    # made up: texts that are each near their neighbours alone, in two chains that quote one another
+    chains = [[f"{c}{i}" for i in range(160)] for c in "ab"]
+    rows = [" ".join(chains[i % 2][i // 2:i // 2 + 100] + chains[1 - i % 2][:10]) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    monkeypatch.setattr(similar_texts, "CROWD", 5)
+    assert {(r.doc_id, r.component_id) for r in similar_texts.group_similar(docs, partners=1).collect()} == {(i, i % 2) for i in range(80)}
