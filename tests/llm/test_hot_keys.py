@@ -1,5 +1,6 @@
 import collections
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,15 @@ def test_crowds_keep_every_link(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     monkeypatch.setattr(similar_texts, "CROWD", 5)
     assert {(r.doc_id, r.component_id) for r in similar_texts.group_similar(docs, partners=1).collect()} == {(i, i % 2) for i in range(80)}
+
+
+def test_small_groups_that_quote_a_line_are_taken_apart_too(spark, monkeypatch):
+    # made up: six texts quote each of four lines, and only the last two of all are near copies
+    own = [" ".join(f"t{i}w{j}" for j in range(40)) for i in range(23)]
+    rows = [" ".join(f"line{i // 6}n{j}" for j in range(12)) + " " + t for i, t in enumerate([*own, own[-1] + " more"])]
+    packed = next(similar_texts._packed(iter([pa.record_batch({"text": rows})]))).to_pylist()
+    texts = written(spark.createDataFrame([(p["set_id"], p["packed"]) for p in packed], "set_id long, packed binary"))
+    members = written(spark.createDataFrame([(p["set_id"], p["set_id"], True, i // 6) for i, p in enumerate(packed)],
+                                            "set_id long, component long, asks boolean, cluster long"))
+    monkeypatch.setattr(similar_texts, "CROWD", 8)
+    assert similar_texts._thinned(members, texts, 75).select("set_id").distinct().count() == 2
