@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm import similar_texts
+from shoplake.llm.components import connected
 from shoplake.llm.hot_keys import join_spread
 from shoplake.llm.storage import written
 
@@ -74,3 +75,9 @@ def test_small_groups_that_quote_a_line_are_taken_apart_too(spark, monkeypatch):
                                             "set_id long, component long, asks boolean, cluster long"))
     monkeypatch.setattr(similar_texts, "CROWD", 8)
     assert similar_texts._thinned(members, texts, 75).select("set_id").distinct().count() == 2
+
+
+def test_components_reach_the_ends_of_long_paths(spark):
+    links = [(i, i + 1) for i in range(0, 60) if i != 30] + [(70, 65), (65, 70), (80, 80)]
+    found = connected(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [*((i, 0) for i in range(31)), *((i, 31) for i in range(31, 61)), (65, 65), (70, 65)]
